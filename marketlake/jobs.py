@@ -17,7 +17,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import analytics, landing_reports, payload_jobs, reports
-from marketlake.session import configure
+from marketlake.session import configure, fresh_work_dir
 from marketlake.sources.landing import read_landed_table
 from marketlake.sources.payloads import read_payloads
 from marketlake.sources.warehouse import Warehouse, read_warehouse
@@ -205,6 +205,13 @@ def collector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_jobs.collector_outages(_payloads(spark, data_dir))
 
 
+def payload_landing_write(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Write landed CSV files from the saved replies (to a fresh folder below the
+    checkpoint root unless ``landing_dir`` is given) and return them read back."""
+    target = landing_dir or fresh_work_dir(spark, "landing")
+    return payload_jobs.payload_landing_write(spark, _payloads(spark, data_dir), target)
+
+
 JOBS = {
     name: fn
     for name, fn in list(globals().items())

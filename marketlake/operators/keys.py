@@ -66,3 +66,12 @@ def asset_bucket(coin_id: Column | str) -> Column:
 def stored_max(df: DataFrame, column: str) -> Column:
     """The largest stored key as a scalar column (0 for an empty table)."""
     return F.coalesce(df.agg(F.max(column)).scalar(), F.lit(0)).cast("long")
+
+
+def largest_coin_key(coins: DataFrame, facts: DataFrame) -> Column:
+    """The largest asset key in use, in the asset table or referenced by a fact.
+
+    New keys start above both, so a fact that points at a missing asset row can
+    never be attached to a newly loaded asset.
+    """
+    return F.greatest(stored_max(coins, "coin_key"), stored_max(facts, "coin_key"))

@@ -78,7 +78,8 @@ def fact_candidates(typed: DataFrame, first_by_landing: bool = False, with_dimen
     order (unless ``first_by_landing``). With ``with_dimensions`` the candidate
     also carries what the two dimensions need from the same pass:
     ``name_row`` (the earliest ``(collected_at, symbol, name)`` of the id in
-    this minute) and ``minute_start`` (the earliest poll time of the minute).
+    this minute) and ``minute_first`` (the earliest poll time of the minute),
+    both taken from the earliest landing first when ``first_by_landing``.
     """
     order = first_row_order(first_by_landing)
     payload = [
@@ -92,8 +93,12 @@ def fact_candidates(typed: DataFrame, first_by_landing: bool = False, with_dimen
     keyed = typed.withColumn("time_key", minute_key("collected_at"))
     aggs = [F.min(F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)], *payload)).alias("first")]
     if with_dimensions:
-        aggs.append(F.min(F.struct("collected_at", "symbol", "name")).alias("name_row"))
-        aggs.append(F.min("collected_at").alias("minute_start"))
+        # With landing order, the file that landed first also decides the frozen
+        # name and the minute's timestamp, so grouping several landings into one
+        # micro-batch gives the same warehouse as loading them one by one.
+        first = [F.col("landed_at").alias("landed_at")] if first_by_landing else []
+        aggs.append(F.min(F.struct(*first, "collected_at", "symbol", "name")).alias("name_row"))
+        aggs.append(F.min(F.struct(*first, "collected_at")).alias("minute_first"))
     grouped = keyed.groupBy("id", "time_key").agg(*aggs)
     columns = [
         "id",
@@ -106,7 +111,7 @@ def fact_candidates(typed: DataFrame, first_by_landing: bool = False, with_dimen
         F.col("first.c_change").alias("price_change_pct_24h"),
     ]
     if with_dimensions:
-        columns += ["name_row", "minute_start"]
+        columns += ["name_row", "minute_first"]
     return grouped.select(*columns)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.validation import is_valid
 from marketlake.operators import snapshots
-from marketlake.operators.keys import asset_bucket, assign_sequence, stored_max
+from marketlake.operators.keys import asset_bucket, assign_sequence, largest_coin_key, stored_max
 from marketlake.schemas import INSERTED_FACT_COLUMNS
 from marketlake.session import checkpoint_root
 from marketlake.sources.warehouse import Warehouse, append_table, create_warehouse, read_warehouse
@@ -70,7 +70,8 @@ def coin_delta(candidates: DataFrame, wh: Warehouse, loaded_at: Column) -> DataF
     new = firsts.join(wh.coins.select("coin_id"), "coin_id", "left_anti").withColumn(
         "_bucket", asset_bucket("coin_id")
     )
-    keyed = assign_sequence(new, stored_max(wh.coins, "coin_key"), "coin_key", group="_bucket", order=["coin_id"])
+    start = largest_coin_key(wh.coins, wh.crypto_prices)
+    keyed = assign_sequence(new, start, "coin_key", group="_bucket", order=["coin_id"])
     return keyed.select(
         "coin_key",
         "coin_id",
@@ -81,8 +82,11 @@ def coin_delta(candidates: DataFrame, wh: Warehouse, loaded_at: Column) -> DataF
 
 
 def minute_delta(candidates: DataFrame, wh: Warehouse) -> DataFrame:
-    """New minute rows, each stamped with the earliest poll time of the minute."""
-    firsts = candidates.groupBy("time_key").agg(F.min("minute_start").alias("timestamp"))
+    """New minute rows, each stamped with the earliest poll time of the minute
+    (of its earliest landing, when candidates carry landing order)."""
+    firsts = candidates.groupBy("time_key").agg(F.min("minute_first").alias("m")).select(
+        "time_key", F.col("m.collected_at").alias("timestamp")
+    )
     new = firsts.join(wh.time_intervals.select("time_key"), "time_key", "left_anti")
     return snapshots.minute_rows(new)
 
@@ -103,7 +107,8 @@ def fact_delta(candidates: DataFrame, wh: Warehouse, stored_dates: list | None =
     return keyed.join(stored.select("coin_key", "time_key"), ["coin_key", "time_key"], "left_anti")
 
 
-def _price_rows(new_facts: DataFrame, wh: Warehouse) -> DataFrame:
+def price_rows(new_facts: DataFrame, wh: Warehouse) -> DataFrame:
+    """Fact rows ready to append: fresh ``price_id`` values (by minute, then asset) and ``snapshot_date``."""
     dated = new_facts.withColumn("snapshot_date", F.to_date("collected_at"))
     keyed = assign_sequence(
         dated,
@@ -164,7 +169,7 @@ def load_typed(
 
     wh = read_warehouse(spark, location)
     dates = [r[0] for r in candidates.select(F.to_date("collected_at")).distinct().collect()]
-    facts = _materialize(_price_rows(fact_delta(candidates, wh, dates), wh))
+    facts = _materialize(price_rows(fact_delta(candidates, wh, dates), wh))
     new_facts = facts.count()
     if new_facts:
         append_table(facts, location, "crypto_prices")
