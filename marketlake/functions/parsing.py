@@ -31,9 +31,13 @@ def parse_amount(c: Column | str) -> Column:
 
 
 def parse_poll_time(c: Column | str) -> Column:
-    """The poll time of a landed row, or NULL unless it is a real ``yyyy-MM-dd HH:mm:ss`` time."""
+    """The poll time of a landed row, or NULL unless it is a real ``yyyy-MM-dd HH:mm:ss`` time.
+
+    The pattern fixes the shape; the cast (read in the session's UTC zone)
+    rejects impossible dates and times such as 2025-02-30 or 24:00:00.
+    """
     c = _col(c)
-    return F.when(c.rlike(POLL_TIME_PATTERN), F.try_to_timestamp(c, F.lit(POLL_TIME_FORMAT)))
+    return F.when(c.rlike(POLL_TIME_PATTERN), c.try_cast("timestamp"))
 
 
 def parse_provider_time(c: Column | str) -> Column:

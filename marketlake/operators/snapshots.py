@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.parsing import minute_key, parse_amount, parse_poll_time, parse_provider_time
-from marketlake.functions.validation import invalid_reasons
+from marketlake.functions.validation import invalid_reasons, is_valid
 from marketlake.schemas import LANDED_SCHEMA, MEASURE_COLUMNS
 
 RAW_COLUMNS = [f.name for f in LANDED_SCHEMA.fields]
@@ -37,7 +37,7 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     unparseable), and the poll time is read as UTC.
     """
     extra = [c for c in raw.columns if c not in RAW_COLUMNS]
-    return with_reasons(raw).where(F.size("reasons") == 0).select(
+    return raw.where(is_valid()).select(
         "id",
         "symbol",
         "name",

@@ -24,14 +24,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.validation import is_valid
 from marketlake.operators import snapshots
 from marketlake.operators.keys import asset_bucket, assign_sequence, largest_coin_key, stored_max
 from marketlake.schemas import INSERTED_FACT_COLUMNS
-from marketlake.session import checkpoint_root
+from marketlake.session import fresh_work_dir
+from marketlake.sources.tables import stage
 from marketlake.sources.warehouse import Warehouse, append_table, create_warehouse, read_warehouse
 
 FAIL = "fail"
@@ -131,45 +132,48 @@ def price_rows(new_facts: DataFrame, wh: Warehouse) -> DataFrame:
     )
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def load_typed(
     spark: SparkSession,
     typed: DataFrame,
     location: str,
     loaded_at: Column | None = None,
     first_by_landing: bool = False,
+    before_write=None,
 ) -> LoadResult:
     """Load valid typed snapshot rows into the warehouse at ``location``.
 
     ``typed`` has the snapshot columns parsed (``id``, ``symbol``, ``name``, the
     four measures, ``last_updated``, ``collected_at`` and, for
-    ``first_by_landing``, ``landed_at``). Returns the insert counts and the
-    inserted facts (with ``coin_id``), read from the checkpointed delta.
+    ``first_by_landing``, ``landed_at``). Each delta is staged as a Parquet
+    table below the checkpoint root before it is counted and appended.
+    ``before_write`` is called once the candidates are staged and before the
+    first warehouse write (the snapshot load checks validation there).
+    Returns the insert counts and the inserted facts (with ``coin_id``).
     """
-    checkpoint_root(spark)
+    work = fresh_work_dir(spark, "load")
     loaded_at = F.current_timestamp() if loaded_at is None else loaded_at
     create_warehouse(spark, location)
 
-    candidates = _materialize(
-        snapshots.fact_candidates(typed, first_by_landing=first_by_landing, with_dimensions=True)
+    candidates = stage(
+        snapshots.fact_candidates(typed, first_by_landing=first_by_landing, with_dimensions=True),
+        f"{work}/candidates",
     )
+    if before_write is not None:
+        before_write()
 
-    coins = _materialize(coin_delta(candidates, read_warehouse(spark, location), loaded_at))
+    coins = stage(coin_delta(candidates, read_warehouse(spark, location), loaded_at), f"{work}/coins")
     new_coins = coins.count()
     if new_coins:
         append_table(coins, location, "coins")
 
-    minutes = _materialize(minute_delta(candidates, read_warehouse(spark, location)))
+    minutes = stage(minute_delta(candidates, read_warehouse(spark, location)), f"{work}/minutes")
     new_minutes = minutes.count()
     if new_minutes:
         append_table(minutes, location, "time_intervals")
 
     wh = read_warehouse(spark, location)
     dates = [r[0] for r in candidates.select(F.to_date("collected_at")).distinct().collect()]
-    facts = _materialize(price_rows(fact_delta(candidates, wh, dates), wh))
+    facts = stage(price_rows(fact_delta(candidates, wh, dates), wh), f"{work}/facts")
     new_facts = facts.count()
     if new_facts:
         append_table(facts, location, "crypto_prices")
@@ -195,19 +199,34 @@ def load_snapshots(
 ) -> LoadResult:
     """Validate landed text rows and load the valid ones into the warehouse at ``location``.
 
-    Nothing is written when a row is invalid and ``on_invalid`` is ``"fail"``.
-    With ``"quarantine"`` invalid rows are appended to ``quarantine_location``
-    (default: ``<location>/quarantine``) and the rest is loaded.
+    Invalid rows are counted in the same pass that builds the fact candidates.
+    Nothing is written to the warehouse when a row is invalid and
+    ``on_invalid`` is ``"fail"``. With ``"quarantine"`` invalid rows are
+    appended, with their reasons, to ``quarantine_location`` (default:
+    ``<location>/quarantine``) and the rest is loaded.
     """
     if on_invalid not in (FAIL, QUARANTINE):
         raise ValueError(f"on_invalid must be {FAIL!r} or {QUARANTINE!r}")
-    invalid_rows = raw.agg(invalid_count()).first()[0]
-    if invalid_rows and on_invalid == FAIL:
-        raise InvalidRowsError(f"{invalid_rows} landed rows fail validation; nothing was written")
-    if invalid_rows:
-        quarantine_rows(snapshots.invalid_rows(raw), quarantine_location or f"{location.rstrip('/')}/quarantine")
+    validation = Observation("landed_validation")
+    observed = raw.observe(validation, invalid_count().alias("invalid_rows"))
+    seen: dict[str, int] = {}
+
+    def check_validation() -> None:
+        invalid_rows = int(validation.get["invalid_rows"])
+        seen["invalid_rows"] = invalid_rows
+        if invalid_rows and on_invalid == FAIL:
+            raise InvalidRowsError(f"{invalid_rows} landed rows fail validation; nothing was written")
+        if invalid_rows:
+            target = quarantine_location or f"{location.rstrip('/')}/quarantine"
+            quarantine_rows(snapshots.invalid_rows(raw), target)
+
     result = load_typed(
-        spark, snapshots.typed_rows(raw), location, loaded_at=loaded_at, first_by_landing=first_by_landing
+        spark,
+        snapshots.typed_rows(observed),
+        location,
+        loaded_at=loaded_at,
+        first_by_landing=first_by_landing,
+        before_write=check_validation,
     )
-    result.invalid_rows = int(invalid_rows)
+    result.invalid_rows = seen["invalid_rows"]
     return result

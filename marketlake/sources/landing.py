@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.parsing import POLL_TIME_FORMAT
 from marketlake.schemas import LANDED_SCHEMA, SNAPSHOT_CSV_COLUMNS, TYPED_SCHEMA
-from marketlake.sources.tables import table_path
+from marketlake.sources.tables import spread_small_input, table_path
 
 # CSV dialect of landed files: header line, RFC 4180 quoting (a quote inside a
 # quoted field is doubled), values kept exactly as written.
@@ -32,7 +32,7 @@ PROVIDER_TIME_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 def read_landed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of landed rows (``market_snapshots``): CSV text plus file metadata."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(table_path(data_dir, "market_snapshots"))
+    return spread_small_input(spark.read.schema(LANDED_SCHEMA).parquet(table_path(data_dir, "market_snapshots")))
 
 
 def read_landing_csv(spark: SparkSession, landing_dir: str, typed: bool = False) -> DataFrame:

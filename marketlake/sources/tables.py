@@ -6,3 +6,28 @@ from __future__ import annotations
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` in a data folder: ``<data_dir>/<name>.parquet`` (file or folder)."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def spread_small_input(df):
+    """Spread an input with fewer partitions than the cluster has cores over all cores.
+
+    A small table stored as one row group is read by a single task; the
+    text parsing that follows would then run on one core. Large inputs,
+    which already split into more partitions than cores, pass unchanged, so
+    this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def stage(df, folder: str):
+    """Write ``df`` as a Parquet table to ``folder`` and return it read back.
+
+    Cuts the lineage: later steps read the written rows instead of
+    re-evaluating a plan over tables that may have grown in the meantime.
+    ``folder`` should lie below the cluster's shared checkpoint folder.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)

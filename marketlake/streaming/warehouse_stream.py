@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.operators import snapshots
-from marketlake.plans.load import FAIL, QUARANTINE, InvalidRowsError, invalid_count, load_typed, quarantine_rows
+from marketlake.plans.load import QUARANTINE, load_snapshots
 from marketlake.schemas import LANDED_SCHEMA, SNAPSHOT_CSV_COLUMNS
-from marketlake.session import configure
+from marketlake.session import configure, fresh_work_dir
+from marketlake.sources.tables import stage
 from marketlake.sources.landing import CSV_OPTIONS
 from marketlake.sources.warehouse import read_warehouse
 
@@ -104,7 +104,7 @@ def refresh_derived(spark: SparkSession, location: str) -> int:
     wh = read_warehouse(spark, location)
     mark = committed_watermark(spark, location)
     new = wh.crypto_prices if mark is None else wh.crypto_prices.where(F.col("price_id") > mark)
-    new = new.checkpoint(eager=True)
+    new = stage(new, fresh_work_dir(spark, "derived-refresh"))
     summary = new.agg(F.max("price_id"), F.count(F.lit(1))).first()
     if summary[0] is None:
         return 0
@@ -160,21 +160,14 @@ def load_batch(
 ) -> dict[str, int]:
     """Load one micro-batch of landed rows (the body of the stream's ``foreachBatch``)."""
     configure(spark)
-    batch = batch.checkpoint(eager=True)
-    invalid_rows = batch.agg(invalid_count()).first()[0]
-    if invalid_rows and on_invalid == FAIL:
-        raise InvalidRowsError(f"batch {batch_id}: {invalid_rows} landed rows fail validation")
-    if invalid_rows:
-        quarantine_rows(
-            snapshots.invalid_rows(batch).withColumn("batch_id", F.lit(batch_id)),
-            quarantine_location or f"{location.rstrip('/')}/quarantine",
-        )
-    result = load_typed(spark, snapshots.typed_rows(batch), location, first_by_landing=True)
+    target = quarantine_location or f"{location.rstrip('/')}/quarantine"
+    batch = batch.withColumn("batch_id", F.lit(batch_id))
+    result = load_snapshots(
+        spark, batch, location, on_invalid=on_invalid, quarantine_location=target, first_by_landing=True
+    )
     if derived:
         refresh_derived(spark, location)
-    counts = result.counts()
-    counts["invalid_rows"] = int(invalid_rows)
-    return counts
+    return result.counts()
 
 
 def start_warehouse_stream(
