@@ -17,6 +17,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import analytics, landing_reports, payload_jobs, reports
+from marketlake.plans.sql import DAILY_ASSET_SUMMARY, run_sql
 from marketlake.session import configure, fresh_work_dir
 from marketlake.sources.landing import read_landed_table
 from marketlake.sources.payloads import read_payloads
@@ -118,6 +119,11 @@ def warehouse_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.warehouse_integrity_report(_wh(spark, data_dir))
 
 
+def ad_hoc_sql(spark: SparkSession, data_dir: str, text: str = DAILY_ASSET_SUMMARY, args: dict | None = None) -> DataFrame:
+    """Run SQL with bound parameters against the warehouse (default: a daily summary of the flagship asset)."""
+    return run_sql(spark, _wh(spark, data_dir), text, args if args is not None else {"coin_id": DEFAULT_COIN})
+
+
 # Display reports.
 def movers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.movers_report(_wh(spark, data_dir))

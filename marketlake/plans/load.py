@@ -132,6 +132,19 @@ def price_rows(new_facts: DataFrame, wh: Warehouse) -> DataFrame:
     )
 
 
+def _append_observed(df: DataFrame, location: str, name: str, *metrics: Column) -> dict:
+    """Append ``df`` to a warehouse table and return metrics observed while writing it.
+
+    The delta's plan reads the table it appends to. That is safe within one
+    job: the files to read are listed before the write commits, and the new
+    files become visible only at commit. Counting during the write avoids a
+    second evaluation, which would see the grown table.
+    """
+    observation = Observation(f"append_{name}")
+    append_table(df.observe(observation, F.count(F.lit(1)).alias("rows"), *metrics), location, name)
+    return observation.get
+
+
 def load_typed(
     spark: SparkSession,
     typed: DataFrame,
@@ -144,43 +157,46 @@ def load_typed(
 
     ``typed`` has the snapshot columns parsed (``id``, ``symbol``, ``name``, the
     four measures, ``last_updated``, ``collected_at`` and, for
-    ``first_by_landing``, ``landed_at``). Each delta is staged as a Parquet
-    table below the checkpoint root before it is counted and appended.
-    ``before_write`` is called once the candidates are staged and before the
-    first warehouse write (the snapshot load checks validation there).
-    Returns the insert counts and the inserted facts (with ``coin_id``).
+    ``first_by_landing``, ``landed_at``). The fact candidates are staged once as
+    a Parquet table below the checkpoint root (they feed all three deltas);
+    each delta is then appended straight from its plan. ``before_write`` is
+    called once the candidates are staged and before the first warehouse write
+    (the snapshot load checks validation there). Returns the insert counts and
+    the inserted facts (with ``coin_id``).
     """
     work = fresh_work_dir(spark, "load")
     loaded_at = F.current_timestamp() if loaded_at is None else loaded_at
     create_warehouse(spark, location)
 
+    seen_days = Observation("candidate_days")
+    candidates = snapshots.fact_candidates(typed, first_by_landing=first_by_landing, with_dimensions=True)
     candidates = stage(
-        snapshots.fact_candidates(typed, first_by_landing=first_by_landing, with_dimensions=True),
+        candidates.observe(seen_days, F.collect_set(F.to_date("collected_at")).alias("days")),
         f"{work}/candidates",
     )
+    days = list(seen_days.get["days"] or [])
     if before_write is not None:
         before_write()
 
-    coins = stage(coin_delta(candidates, read_warehouse(spark, location), loaded_at), f"{work}/coins")
-    new_coins = coins.count()
-    if new_coins:
-        append_table(coins, location, "coins")
-
-    minutes = stage(minute_delta(candidates, read_warehouse(spark, location)), f"{work}/minutes")
-    new_minutes = minutes.count()
-    if new_minutes:
-        append_table(minutes, location, "time_intervals")
-
+    coins = _append_observed(coin_delta(candidates, read_warehouse(spark, location), loaded_at), location, "coins")
+    minutes = _append_observed(minute_delta(candidates, read_warehouse(spark, location)), location, "time_intervals")
     wh = read_warehouse(spark, location)
-    dates = [r[0] for r in candidates.select(F.to_date("collected_at")).distinct().collect()]
-    facts = stage(price_rows(fact_delta(candidates, wh, dates), wh), f"{work}/facts")
-    new_facts = facts.count()
-    if new_facts:
-        append_table(facts, location, "crypto_prices")
-
-    ids = wh.coins.select(F.col("coin_key"), "coin_id")
-    inserted = facts.join(ids, "coin_key").select(*INSERTED_FACT_COLUMNS)
-    return LoadResult(new_coins, new_minutes, new_facts, 0, inserted)
+    facts = _append_observed(
+        price_rows(fact_delta(candidates, wh, days), wh),
+        location,
+        "crypto_prices",
+        F.min("price_id").alias("first_id"),
+        F.max("price_id").alias("last_id"),
+    )
+
+    after = read_warehouse(spark, location)
+    inserted = (
+        after.crypto_prices.where(F.col("price_id").between(facts["first_id"], facts["last_id"]))
+        if facts["rows"]
+        else after.crypto_prices.limit(0)
+    )
+    inserted = inserted.join(after.coins.select("coin_key", "coin_id"), "coin_key").select(*INSERTED_FACT_COLUMNS)
+    return LoadResult(int(coins["rows"]), int(minutes["rows"]), int(facts["rows"]), 0, inserted)
 
 
 def quarantine_rows(invalid: DataFrame, quarantine_location: str) -> None:

@@ -192,3 +192,15 @@ def test_empty_landing_folder(spark, scratch):
     r = load_folder(spark, folder, location)
     assert (r.new_coins, r.new_minutes, r.new_facts, r.invalid_rows) == (0, 0, 0, 0)
     assert analytics.latest_prices(read_warehouse(spark, location)).count() == 0
+
+
+def test_ad_hoc_sql_binds_values(spark, loaded):
+    from marketlake.plans.sql import DAILY_ASSET_SUMMARY, run_sql
+
+    wh = loaded[0]
+    rows = run_sql(spark, wh, DAILY_ASSET_SUMMARY, {"coin_id": "alpha"}).orderBy("day").collect()
+    assert [(str(r.day), r.points, r.close_usd) for r in rows] == [
+        ("2024-12-31", 1, Decimal(100)),
+        ("2025-01-01", 2, Decimal(121)),
+    ]
+    assert run_sql(spark, wh, DAILY_ASSET_SUMMARY, {"coin_id": "x' OR '1'='1"}).count() == 0
