@@ -35,7 +35,7 @@ def read_landed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_input(spark.read.schema(LANDED_SCHEMA).parquet(table_path(data_dir, "market_snapshots")))
 
 
-def read_landing_csv(spark: SparkSession, landing_dir: str, typed: bool = False) -> DataFrame:
+def read_landing_csv(spark: SparkSession, landing_dir: str, typed: bool = False, infer: bool = False) -> DataFrame:
     """Read every snapshot CSV below a landing folder.
 
     Columns are checked against the header (``enforceSchema`` off), so a file
@@ -43,8 +43,17 @@ def read_landing_csv(spark: SparkSession, landing_dir: str, typed: bool = False)
     ``typed=False`` the nine columns come back as text, with ``source_file`` and
     ``landed_at`` from the file's path and modification time, ready for
     validation. With ``typed=True`` the columns are parsed into the snapshot
-    types (for reading back files this library wrote).
+    types (for reading back files this library wrote). ``infer=True`` lets
+    Spark infer the column types from the data instead, for a quick look at
+    unfamiliar files; it costs an extra pass and may turn junk into NULL.
     """
+    if infer:
+        return (
+            spark.read.options(**CSV_OPTIONS)
+            .option("inferSchema", "true")
+            .option("pathGlobFilter", "*.csv")
+            .csv(landing_dir)
+        )
     text_schema = LANDED_SCHEMA[: len(SNAPSHOT_CSV_COLUMNS)]
     reader = (
         spark.read.options(**CSV_OPTIONS)
