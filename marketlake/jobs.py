@@ -79,6 +79,10 @@ def daily_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_average_price(_wh(spark, data_dir))
 
 
+def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_ohlc(_wh(spark, data_dir))
+
+
 def coin_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.coin_directory(_wh(spark, data_dir))
 

@@ -176,6 +176,36 @@ def daily_average_price(wh: Warehouse) -> DataFrame:
     return _bucket_average(wh, F.to_date("timestamp"), "day", with_points=True)
 
 
+def daily_ohlc(wh: Warehouse) -> DataFrame:
+    """Per asset and UTC day: first, highest, lowest and last stored price, for candle charts.
+
+    First and last follow the poll time, then ``price_id``. Aggregates combine
+    map-side, so a heavily polled asset never forms one large group.
+    """
+    facts = _with_time(wh.crypto_prices.select("price_id", "coin_key", "time_key", "price_usd"), wh)
+    point = F.struct("timestamp", "price_id", "price_usd")
+    per_day = facts.groupBy("coin_key", F.to_date("timestamp").alias("day")).agg(
+        F.min(point).alias("first"),
+        F.max(point).alias("last"),
+        F.max("price_usd").alias("high_usd"),
+        F.min("price_usd").alias("low_usd"),
+        F.count(F.lit(1)).alias("points"),
+    )
+    return _with_coin(per_day, wh).select(
+        "coin_id",
+        "name",
+        "symbol",
+        "day",
+        F.col("first.price_usd").alias("open_usd"),
+        "high_usd",
+        "low_usd",
+        F.col("last.price_usd").alias("close_usd"),
+        "points",
+        F.col("first.timestamp").alias("first_at"),
+        F.col("last.timestamp").alias("last_at"),
+    ).orderBy("name", "coin_id", "day")
+
+
 def coin_directory(wh: Warehouse) -> DataFrame:
     """Every stored asset with its selection-list label, by name."""
     return wh.coins.select("coin_id", "name", coin_label("name", "coin_id").alias("label")).orderBy(

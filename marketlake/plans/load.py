@@ -32,7 +32,7 @@ from marketlake.operators import snapshots
 from marketlake.operators.keys import asset_bucket, assign_sequence, largest_coin_key, stored_max
 from marketlake.schemas import INSERTED_FACT_COLUMNS
 from marketlake.session import fresh_work_dir
-from marketlake.sources.tables import stage
+from marketlake.sources.tables import remove_staged, stage
 from marketlake.sources.warehouse import Warehouse, append_table, create_warehouse, read_warehouse
 
 FAIL = "fail"
@@ -196,6 +196,7 @@ def load_typed(
         else after.crypto_prices.limit(0)
     )
     inserted = inserted.join(after.coins.select("coin_key", "coin_id"), "coin_key").select(*INSERTED_FACT_COLUMNS)
+    remove_staged(spark, work)
     return LoadResult(int(coins["rows"]), int(minutes["rows"]), int(facts["rows"]), 0, inserted)
 
 

@@ -31,3 +31,12 @@ def stage(df, folder: str):
     """
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def remove_staged(spark, folder: str) -> None:
+    """Delete a staging folder this run created (below the checkpoint root)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        fs.delete(path, True)

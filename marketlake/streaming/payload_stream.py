@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.plans.payload_jobs import landing_snapshots, write_landing_files
 from marketlake.schemas import PAYLOAD_SCHEMA
 from marketlake.session import configure, fresh_work_dir
-from marketlake.sources.tables import stage
+from marketlake.sources.tables import remove_staged, stage
 from marketlake.sources.payloads import unparseable_replies
 
 
@@ -35,11 +35,13 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing_dir
     failure lands the same files again.
     """
     configure(spark)
-    batch = stage(batch, fresh_work_dir(spark, "payload-batch"))
+    work = fresh_work_dir(spark, "payload-batch")
+    batch = stage(batch, work)
     broken = unparseable_replies(batch)
     if broken.limit(1).count():
         broken.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine_dir)
     write_landing_files(landing_snapshots(batch), landing_dir)
+    remove_staged(spark, work)
 
 
 def start_landing_stream(

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.plans.load import QUARANTINE, load_snapshots
 from marketlake.schemas import LANDED_SCHEMA, SNAPSHOT_CSV_COLUMNS
 from marketlake.session import configure, fresh_work_dir
-from marketlake.sources.tables import stage
+from marketlake.sources.tables import remove_staged, stage
 from marketlake.sources.landing import CSV_OPTIONS
 from marketlake.sources.warehouse import read_warehouse
 
@@ -104,9 +104,11 @@ def refresh_derived(spark: SparkSession, location: str) -> int:
     wh = read_warehouse(spark, location)
     mark = committed_watermark(spark, location)
     new = wh.crypto_prices if mark is None else wh.crypto_prices.where(F.col("price_id") > mark)
-    new = stage(new, fresh_work_dir(spark, "derived-refresh"))
+    work = fresh_work_dir(spark, "derived-refresh")
+    new = stage(new, work)
     summary = new.agg(F.max("price_id"), F.count(F.lit(1))).first()
     if summary[0] is None:
+        remove_staged(spark, work)
         return 0
     top, folded = int(summary[0]), int(summary[1])
 
@@ -133,6 +135,7 @@ def refresh_derived(spark: SparkSession, location: str) -> int:
     spark.createDataFrame([(top, folded)], "watermark long, folded long").withColumn(
         "committed_at", F.current_timestamp()
     ).write.mode("append").parquet(_table(location, COMMITS_TABLE))
+    remove_staged(spark, work)
     return folded
 
 
