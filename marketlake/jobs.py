@@ -83,6 +83,10 @@ def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_ohlc(_wh(spark, data_dir))
 
 
+def change_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.change_vs_history(_wh(spark, data_dir))
+
+
 def coin_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.coin_directory(_wh(spark, data_dir))
 

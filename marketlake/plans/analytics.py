@@ -206,6 +206,63 @@ def daily_ohlc(wh: Warehouse) -> DataFrame:
     ).orderBy("name", "coin_id", "day")
 
 
+LOOKBACK = "INTERVAL 24 HOURS"
+
+
+def change_vs_history(wh: Warehouse) -> DataFrame:
+    """The provider's 24h change beside the change computed from stored history.
+
+    For every history row the base is the same asset's latest history row at
+    or before 24 hours earlier (ties by the higher ``price_id``): an as-of
+    join. It runs without a range join: each row also enters as a probe at its
+    time minus 24 hours, and a probe takes the latest row before it in its
+    (asset, day) window, or from the days before through a one-row-per-day
+    table. Rows without history 24 hours back give no row.
+    """
+    history = _with_time(
+        wh.crypto_prices.select("price_id", "coin_key", "time_key", "price_usd", "price_change_pct_24h"), wh
+    ).join(wh.coins.select("coin_key"), "coin_key", "left_semi")
+    me = F.struct("time_key", "timestamp", "price_usd", "price_change_pct_24h")
+    points = history.select(
+        "coin_key",
+        F.col("timestamp").alias("at"),
+        F.lit(0).alias("kind"),
+        F.struct("timestamp", "price_id", "price_usd").alias("point"),
+        F.lit(None).cast(history.select(me.alias("m")).schema["m"].dataType).alias("me"),
+    )
+    probes = history.select(
+        "coin_key",
+        (F.col("timestamp") - F.expr(LOOKBACK)).alias("at"),
+        F.lit(1).alias("kind"),
+        F.lit(None).cast(points.schema["point"].dataType).alias("point"),
+        me.alias("me"),
+    )
+    found = previous_value(
+        points.unionByName(probes),
+        keys=["coin_key"],
+        day=F.to_date("at"),
+        order=F.struct("at", "kind"),
+        value=F.col("point"),
+        out="base",
+        when=F.col("kind") == 0,
+    ).where((F.col("kind") == 1) & F.col("base").isNotNull())
+    price = F.col("me.price_usd").cast("double")
+    base = F.col("base.price_usd").cast("double")
+    computed = F.when(base != 0, (price - base) / base * 100)
+    provider = F.col("me.price_change_pct_24h").cast("double")
+    return _with_coin(found, wh).select(
+        "coin_id",
+        F.col("me.time_key").alias("time_key"),
+        F.col("me.timestamp").alias("timestamp"),
+        F.col("me.price_usd").alias("price_usd"),
+        F.col("base.timestamp").alias("base_timestamp"),
+        F.col("base.price_usd").alias("base_price_usd"),
+        computed.alias("computed_change_pct"),
+        provider.alias("provider_change_pct"),
+        (computed - provider).alias("difference_pct"),
+    )
+
+
 def coin_directory(wh: Warehouse) -> DataFrame:
     """Every stored asset with its selection-list label, by name."""
     return wh.coins.select("coin_id", "name", coin_label("name", "coin_id").alias("label")).orderBy(
