@@ -49,26 +49,31 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _nulls_last(c: str) -> list[Column]:
-    return [F.col(c).isNull(), F.col(c)]
+MEASURES_IN_ORDER = [
+    ("last_updated", "last_updated"),
+    ("current_price", "price_usd"),
+    ("market_cap", "market_cap"),
+    ("total_volume", "volume_24h"),
+    ("price_change_percentage_24h", "price_change_pct_24h"),
+]
 
 
-def first_row_order(first_by_landing: bool = False) -> list[Column]:
-    """Sort key that picks one row per asset and minute.
+def first_row_key(first_by_landing: bool = False) -> Column:
+    """Struct whose minimum is the row kept for an asset and minute.
 
     The first row by poll time, then provider time, then price, cap, volume and
-    change, NULLs last. A streaming load puts the landing time in front, so the
-    file that arrived first for a minute wins.
+    change, NULLs last (a NULL-flag field precedes each nullable value). The
+    struct holds the values themselves, so the minimum is also the payload. A
+    streaming load puts the landing time in front, so the file that landed
+    first for a minute wins.
     """
-    order = [F.col("landed_at")] if first_by_landing else []
-    return order + [
-        F.col("collected_at"),
-        *_nulls_last("last_updated"),
-        F.col("current_price"),
-        *_nulls_last("market_cap"),
-        *_nulls_last("total_volume"),
-        *_nulls_last("price_change_percentage_24h"),
-    ]
+    fields = [F.col("landed_at").alias("landed_at")] if first_by_landing else []
+    fields.append(F.col("collected_at").alias("collected_at"))
+    for column, _ in MEASURES_IN_ORDER:
+        if column != "current_price":
+            fields.append(F.col(column).isNull().alias(f"{column}_missing"))
+        fields.append(F.col(column).alias(column))
+    return F.struct(*fields)
 
 
 def fact_candidates(typed: DataFrame, first_by_landing: bool = False, with_dimensions: bool = False) -> DataFrame:
@@ -81,17 +86,8 @@ def fact_candidates(typed: DataFrame, first_by_landing: bool = False, with_dimen
     this minute) and ``minute_first`` (the earliest poll time of the minute),
     both taken from the earliest landing first when ``first_by_landing``.
     """
-    order = first_row_order(first_by_landing)
-    payload = [
-        F.col("collected_at").alias("c_collected_at"),
-        F.col("last_updated").alias("c_last_updated"),
-        F.col("current_price").alias("c_price"),
-        F.col("market_cap").alias("c_cap"),
-        F.col("total_volume").alias("c_volume"),
-        F.col("price_change_percentage_24h").alias("c_change"),
-    ]
     keyed = typed.withColumn("time_key", minute_key("collected_at"))
-    aggs = [F.min(F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)], *payload)).alias("first")]
+    aggs = [F.min(first_row_key(first_by_landing)).alias("first")]
     if with_dimensions:
         # With landing order, the file that landed first also decides the frozen
         # name and the minute's timestamp, so grouping several landings into one
@@ -103,12 +99,8 @@ def fact_candidates(typed: DataFrame, first_by_landing: bool = False, with_dimen
     columns = [
         "id",
         "time_key",
-        F.col("first.c_collected_at").alias("collected_at"),
-        F.col("first.c_last_updated").alias("last_updated"),
-        F.col("first.c_price").alias("price_usd"),
-        F.col("first.c_cap").alias("market_cap"),
-        F.col("first.c_volume").alias("volume_24h"),
-        F.col("first.c_change").alias("price_change_pct_24h"),
+        F.col("first.collected_at").alias("collected_at"),
+        *[F.col(f"first.{column}").alias(name) for column, name in MEASURES_IN_ORDER],
     ]
     if with_dimensions:
         columns += ["name_row", "minute_first"]

@@ -16,8 +16,12 @@ def spread_small_input(df):
     which already split into more partitions than cores, pass unchanged, so
     this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
@@ -34,8 +38,14 @@ def stage(df, folder: str):
 
 
 def remove_staged(spark, folder: str) -> None:
-    """Delete a staging folder this run created (below the checkpoint root)."""
-    jvm = spark.sparkContext._jvm
+    """Delete a staging folder this run created (below the checkpoint root).
+
+    Best effort: a folder left behind is only wasted space.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+    except Exception:
+        return
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path):
