@@ -345,16 +345,16 @@ def symbol_collisions(wh: Warehouse) -> DataFrame:
     )
 
 
-def _minutes_with_previous(wh: Warehouse) -> DataFrame:
+def _minutes_with_previous(wh: Warehouse, by_key: bool = False) -> DataFrame:
+    """Each stored minute with the one before it, by poll timestamp or by minute key."""
     minutes = wh.time_intervals.select("time_key", "timestamp")
-    return previous_value(
-        minutes,
-        keys=[],
-        day=F.to_date("timestamp"),
-        order=F.struct("timestamp", "time_key"),
-        value=F.struct("timestamp", "time_key"),
-        out="prev",
-    ).select("time_key", "timestamp", F.col("prev.time_key").alias("prev_key"))
+    if by_key:
+        day, order = (F.col("time_key") / 10000).cast("long"), F.struct("time_key", "timestamp")
+    else:
+        day, order = F.to_date("timestamp"), F.struct("timestamp", "time_key")
+    return previous_value(minutes, keys=[], day=day, order=order, value=order, out="prev").select(
+        "time_key", "timestamp", F.col("prev.time_key").alias("prev_key")
+    )
 
 
 def poll_coverage_gaps(wh: Warehouse) -> DataFrame:
@@ -375,8 +375,8 @@ def poll_coverage_gaps(wh: Warehouse) -> DataFrame:
 
 
 def list_entries_exits(wh: Warehouse) -> DataFrame:
-    """Assets entering or leaving the stored market list between consecutive stored minutes."""
-    pairs = _minutes_with_previous(wh)
+    """Assets entering or leaving the stored market list between consecutive stored minutes (by key)."""
+    pairs = _minutes_with_previous(wh, by_key=True)
     present = (
         wh.crypto_prices.select("coin_key", "time_key")
         .join(wh.coins.select("coin_key"), "coin_key", "left_semi")

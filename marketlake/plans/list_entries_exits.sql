@@ -1,6 +1,6 @@
 -- Assets entering or leaving the stored market list between consecutive stored minutes.
 WITH minutes AS (
-  SELECT time_key, lag(time_key) OVER (ORDER BY timestamp, time_key) AS prev_key FROM time_intervals
+  SELECT time_key, lag(time_key) OVER (ORDER BY time_key) AS prev_key FROM time_intervals
 ),
 present AS (
   SELECT DISTINCT f.time_key, f.coin_key FROM crypto_prices f

@@ -33,6 +33,7 @@ def sample(spark):
             (1, "c1", T0, 200, json.dumps(ITEMS)),
             (2, "c1", T0 + dt.timedelta(minutes=5), 429, json.dumps({"status": {"error_code": 429}})),
             (3, "c1", T0 + dt.timedelta(minutes=10), 200, json.dumps(ITEMS)[:40]),
+            (4, "c1", T0 + dt.timedelta(minutes=15), 200, json.dumps(ITEMS[0])),
         ],
     )
 
@@ -48,8 +49,8 @@ def test_flatten_keeps_eight_fields_and_stamps_poll_time(spark):
     assert rows["alpha"].collected_at == dt.datetime(2025, 1, 1, 0, 5, 9)
 
 
-def test_truncated_body_is_quarantined(spark):
-    assert [r.payload_id for r in unparseable_replies(sample(spark)).collect()] == [3]
+def test_truncated_or_non_array_body_is_quarantined(spark):
+    assert sorted(r.payload_id for r in unparseable_replies(sample(spark)).collect()) == [3, 4]
 
 
 def test_field_gaps(spark):
