@@ -29,7 +29,7 @@ def assign_sequence(
     start: Column | int,
     name: str,
     group: str,
-    order: list[str],
+    order: list[str | Column],
     coarse: str | None = None,
 ) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` by ``(coarse, group, order)``.

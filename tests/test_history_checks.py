@@ -63,3 +63,30 @@ def test_minute_key_matches_text_key(spark):
     _, _, minutes = made_up_warehouse(spark)
     df = spark.createDataFrame([(k, t) for k, t in minutes.items()], "k long, t timestamp")
     assert df.where(minute_key(F.col("t")) != F.col("k")).count() == 0
+
+
+def test_cap_rankings_match_a_plain_sort(spark):
+    rng = random.Random(4)
+    coins, facts, times = [], [], []
+    at = dt.datetime(2025, 1, 1, 0, 0, 5)
+    times.append((202501010000, at, at.date(), 0, 0, 1, 1, 2025))
+    caps = [None, Decimal(0), Decimal(-5), Decimal("0.000001"), Decimal("9999.99"), Decimal("10000")]
+    caps += [Decimal(10 ** rng.uniform(-3, 13)).quantize(Decimal("0.01")) for _ in range(300)]
+    caps += [Decimal("1000000")] * 5
+    for i, cap in enumerate(caps):
+        coins.append((i + 1, f"c{i:04d}", "s", f"N{i % 7}", None))
+        price = Decimal(rng.randint(1, 100))
+        facts.append((i + 1, i + 1, 202501010000, price, cap, None, None, at, at.date()))
+    wh = Warehouse(
+        spark.createDataFrame(coins, COINS_SCHEMA),
+        spark.createDataFrame(times, TIME_SCHEMA),
+        spark.createDataFrame(facts, PRICES_SCHEMA),
+    )
+    got = [(r.rank, r.coin_id) for r in analytics.market_cap_rankings(wh).collect()]
+
+    def key(f):
+        cap = f[4]
+        return (0 if cap is None else 1, 0 if cap is None else -cap, f"c{f[1] - 1:04d}", f[3])
+
+    expected = [(i + 1, f"c{f[1] - 1:04d}") for i, f in enumerate(sorted(facts, key=key))]
+    assert got == expected
