@@ -22,6 +22,7 @@ concurrent reader may see part of an append.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,6 +39,8 @@ from marketlake.sources.warehouse import Warehouse, append_table, create_warehou
 FAIL = "fail"
 QUARANTINE = "quarantine"
 
+log = logging.getLogger(__name__)
+
 
 class InvalidRowsError(ValueError):
     """Raised before any write when landed rows fail validation and quarantine was not asked for."""
@@ -197,6 +200,10 @@ def load_typed(
     )
     inserted = inserted.join(after.coins.select("coin_key", "coin_id"), "coin_key").select(*INSERTED_FACT_COLUMNS)
     remove_staged(spark, work)
+    log.info(
+        "Inserted %d new coins, %d new time intervals, %d new price records into %s",
+        coins["rows"], minutes["rows"], facts["rows"], location,
+    )
     return LoadResult(int(coins["rows"]), int(minutes["rows"]), int(facts["rows"]), 0, inserted)
 
 
@@ -246,4 +253,6 @@ def load_snapshots(
         before_write=check_validation,
     )
     result.invalid_rows = seen["invalid_rows"]
+    if result.invalid_rows:
+        log.warning("Set aside %d invalid landed rows", result.invalid_rows)
     return result
