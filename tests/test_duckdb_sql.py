@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables.
+"""Each job against the SQL statement of its expected result, run by DuckDB over the same tables.
 
 Rows are compared as multisets (order is checked in the golden tests);
 timestamps are compared in UTC and numbers by value.
@@ -19,7 +19,7 @@ CHECKED = sorted(p.stem for p in PLANS.glob("*.sql") if p.stem in jobs.JOBS)
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_duckdb_sql(spark, name, folder):
     data_dir = str(data_root() / folder)
     df = jobs.JOBS[name](spark, data_dir)
     columns, expected = duckdb_rows(data_dir, (PLANS / f"{name}.sql").read_text())

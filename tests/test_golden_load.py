@@ -1,4 +1,4 @@
-"""The load and the reference queries on the three-poll fixture, with exact order."""
+"""The load and the analytic queries on the three-poll fixture, with exact order."""
 
 from __future__ import annotations
 
