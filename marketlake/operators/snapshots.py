@@ -29,6 +29,24 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
     return with_reasons(raw).where(F.size("reasons") > 0)
 
 
+def marked_rows(raw: DataFrame) -> DataFrame:
+    """Every landed row parsed like :func:`typed_rows`, invalid rows kept with ``id`` and
+    ``collected_at`` set to NULL, so one pass can both reduce the valid rows and
+    count the invalid ones (they fall into the single group with a NULL key)."""
+    valid = is_valid()
+    extra = [c for c in raw.columns if c not in RAW_COLUMNS]
+    return raw.select(
+        F.when(valid, F.col("id")).alias("id"),
+        "symbol",
+        "name",
+        *[parse_amount(c).alias(c) for c in MEASURE_COLUMNS],
+        parse_provider_time("last_updated").alias("last_updated"),
+        F.when(valid, parse_poll_time("collected_at")).alias("collected_at"),
+        *[c for c in ("source_file", "landed_at") if c in raw.columns],
+        *extra,
+    )
+
+
 def typed_rows(raw: DataFrame) -> DataFrame:
     """Valid landed rows parsed into exact types (repeats kept).
 
@@ -80,14 +98,15 @@ def fact_candidates(typed: DataFrame, first_by_landing: bool = False, with_dimen
     """One fact candidate per ``(id, time_key)`` from valid typed rows.
 
     Rows that repeat exactly collapse and the result does not depend on landing
-    order (unless ``first_by_landing``). With ``with_dimensions`` the candidate
+    order (unless ``first_by_landing``); ``rows`` counts the landed rows behind
+    each candidate. With ``with_dimensions`` the candidate
     also carries what the two dimensions need from the same pass:
     ``name_row`` (the earliest ``(collected_at, symbol, name)`` of the id in
     this minute) and ``minute_first`` (the earliest poll time of the minute),
     both taken from the earliest landing first when ``first_by_landing``.
     """
     keyed = typed.withColumn("time_key", minute_key("collected_at"))
-    aggs = [F.min(first_row_key(first_by_landing)).alias("first")]
+    aggs = [F.min(first_row_key(first_by_landing)).alias("first"), F.count(F.lit(1)).alias("rows")]
     if with_dimensions:
         # With landing order, the file that landed first also decides the frozen
         # name and the minute's timestamp, so grouping several landings into one
@@ -99,6 +118,7 @@ def fact_candidates(typed: DataFrame, first_by_landing: bool = False, with_dimen
     columns = [
         "id",
         "time_key",
+        "rows",
         F.col("first.collected_at").alias("collected_at"),
         *[F.col(f"first.{column}").alias(name) for column, name in MEASURES_IN_ORDER],
     ]

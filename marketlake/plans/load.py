@@ -135,17 +135,24 @@ def price_rows(new_facts: DataFrame, wh: Warehouse) -> DataFrame:
     )
 
 
-def _append_observed(df: DataFrame, location: str, name: str, *metrics: Column) -> dict:
-    """Append ``df`` to a warehouse table and return metrics observed while writing it.
+def _append_observed(df: DataFrame, location: str, name: str, key: str) -> tuple[int, int | None, int | None]:
+    """Append ``df`` to a warehouse table; returns how many rows it added.
 
     The delta's plan reads the table it appends to. That is safe within one
     job: the files to read are listed before the write commits, and the new
-    files become visible only at commit. Counting during the write avoids a
-    second evaluation, which would see the grown table.
+    files become visible only at commit. New keys are dense (``first`` to
+    ``last``), so the count follows from the smallest and largest key observed
+    during the write; minimum and maximum stay exact even if a lost executor
+    makes Spark run part of the write again. Returns the count and the range.
     """
     observation = Observation(f"append_{name}")
-    append_table(df.observe(observation, F.count(F.lit(1)).alias("rows"), *metrics), location, name)
-    return observation.get
+    observed = df.observe(observation, F.min(key).alias("first"), F.max(key).alias("last"))
+    append_table(observed, location, name)
+    keys = observation.get
+    if keys["first"] is None:
+        return 0, None, None
+    first, last = int(keys["first"]), int(keys["last"])
+    return last - first + 1, first, last
 
 
 def load_typed(
@@ -156,13 +163,14 @@ def load_typed(
     first_by_landing: bool = False,
     before_write=None,
 ) -> LoadResult:
-    """Load valid typed snapshot rows into the warehouse at ``location``.
+    """Load typed snapshot rows into the warehouse at ``location``.
 
     ``typed`` has the snapshot columns parsed (``id``, ``symbol``, ``name``, the
     four measures, ``last_updated``, ``collected_at`` and, for
-    ``first_by_landing``, ``landed_at``). The fact candidates are staged once as
-    a Parquet table below the checkpoint root (they feed all three deltas);
-    each delta is then appended straight from its plan. ``before_write`` is
+    ``first_by_landing``, ``landed_at``); rows with a NULL ``id`` are invalid
+    and are only counted. The fact candidates are staged once as a Parquet
+    table below the checkpoint root (they feed all three deltas); each delta
+    is then appended straight from its plan. ``before_write(invalid_rows)`` is
     called once the candidates are staged and before the first warehouse write
     (the snapshot load checks validation there). Returns the insert counts and
     the inserted facts (with ``coin_id``).
@@ -171,40 +179,41 @@ def load_typed(
     loaded_at = F.current_timestamp() if loaded_at is None else loaded_at
     create_warehouse(spark, location)
 
-    seen_days = Observation("candidate_days")
-    candidates = snapshots.fact_candidates(typed, first_by_landing=first_by_landing, with_dimensions=True)
-    candidates = stage(
-        candidates.observe(seen_days, F.collect_set(F.to_date("collected_at")).alias("days")),
+    staged = stage(
+        snapshots.fact_candidates(typed, first_by_landing=first_by_landing, with_dimensions=True),
         f"{work}/candidates",
     )
-    days = list(seen_days.get["days"] or [])
+    invalid_rows = int(staged.where(F.col("id").isNull()).agg(F.sum("rows")).first()[0] or 0)
+    candidates = staged.where(F.col("id").isNotNull())
+    days = [r[0] for r in candidates.select(F.to_date("collected_at").alias("d")).distinct().collect()]
     if before_write is not None:
-        before_write()
+        before_write(invalid_rows)
 
-    coins = _append_observed(coin_delta(candidates, read_warehouse(spark, location), loaded_at), location, "coins")
-    minutes = _append_observed(minute_delta(candidates, read_warehouse(spark, location)), location, "time_intervals")
+    new_coins, _, _ = _append_observed(
+        coin_delta(candidates, read_warehouse(spark, location), loaded_at), location, "coins", "coin_key"
+    )
+    minutes = minute_delta(candidates, read_warehouse(spark, location))
+    new_minutes = minutes.count()
+    if new_minutes:
+        append_table(minutes, location, "time_intervals")
     wh = read_warehouse(spark, location)
-    facts = _append_observed(
-        price_rows(fact_delta(candidates, wh, days), wh),
-        location,
-        "crypto_prices",
-        F.min("price_id").alias("first_id"),
-        F.max("price_id").alias("last_id"),
+    new_facts, first_id, last_id = _append_observed(
+        price_rows(fact_delta(candidates, wh, days), wh), location, "crypto_prices", "price_id"
     )
 
     after = read_warehouse(spark, location)
     inserted = (
-        after.crypto_prices.where(F.col("price_id").between(facts["first_id"], facts["last_id"]))
-        if facts["rows"]
+        after.crypto_prices.where(F.col("price_id").between(first_id, last_id))
+        if new_facts
         else after.crypto_prices.limit(0)
     )
     inserted = inserted.join(after.coins.select("coin_key", "coin_id"), "coin_key").select(*INSERTED_FACT_COLUMNS)
     remove_staged(spark, work)
     log.info(
         "Inserted %d new coins, %d new time intervals, %d new price records into %s",
-        coins["rows"], minutes["rows"], facts["rows"], location,
+        new_coins, new_minutes, new_facts, location,
     )
-    return LoadResult(int(coins["rows"]), int(minutes["rows"]), int(facts["rows"]), 0, inserted)
+    return LoadResult(new_coins, new_minutes, new_facts, invalid_rows, inserted)
 
 
 def quarantine_rows(invalid: DataFrame, quarantine_location: str) -> None:
@@ -231,28 +240,20 @@ def load_snapshots(
     """
     if on_invalid not in (FAIL, QUARANTINE):
         raise ValueError(f"on_invalid must be {FAIL!r} or {QUARANTINE!r}")
-    validation = Observation("landed_validation")
-    observed = raw.observe(validation, invalid_count().alias("invalid_rows"))
-    seen: dict[str, int] = {}
 
-    def check_validation() -> None:
-        invalid_rows = int(validation.get["invalid_rows"])
-        seen["invalid_rows"] = invalid_rows
+    def check_validation(invalid_rows: int) -> None:
         if invalid_rows and on_invalid == FAIL:
             raise InvalidRowsError(f"{invalid_rows} landed rows fail validation; nothing was written")
         if invalid_rows:
             target = quarantine_location or f"{location.rstrip('/')}/quarantine"
             quarantine_rows(snapshots.invalid_rows(raw), target)
+            log.warning("Set aside %d invalid landed rows", invalid_rows)
 
-    result = load_typed(
+    return load_typed(
         spark,
-        snapshots.typed_rows(observed),
+        snapshots.marked_rows(raw),
         location,
         loaded_at=loaded_at,
         first_by_landing=first_by_landing,
         before_write=check_validation,
     )
-    result.invalid_rows = seen["invalid_rows"]
-    if result.invalid_rows:
-        log.warning("Set aside %d invalid landed rows", result.invalid_rows)
-    return result
