@@ -48,11 +48,19 @@ def landing_csv_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     """Stream snapshot CSV files as collectors land them.
 
     ``source_file`` and ``landed_at`` come from each file's path and
-    modification time. Producers should write elsewhere and rename into the
-    folder, since the file source expects files to appear whole.
+    modification time. A file whose header names the columns in another order
+    stops the stream rather than loading silently; a line with missing fields
+    loads as text with NULLs, fails validation and is quarantined. Producers
+    should write elsewhere and rename into the folder, since the file source
+    expects files to appear whole.
     """
     text_schema = LANDED_SCHEMA[: len(SNAPSHOT_CSV_COLUMNS)]
-    reader = spark.readStream.schema(text_schema).options(**CSV_OPTIONS).option("pathGlobFilter", "*.csv")
+    reader = (
+        spark.readStream.schema(text_schema)
+        .options(**CSV_OPTIONS)
+        .option("enforceSchema", "false")
+        .option("pathGlobFilter", "*.csv")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(landing_dir).select(
