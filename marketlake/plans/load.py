@@ -33,7 +33,7 @@ from marketlake.operators import snapshots
 from marketlake.operators.keys import asset_bucket, assign_sequence, largest_coin_key, stored_max
 from marketlake.schemas import INSERTED_FACT_COLUMNS
 from marketlake.session import fresh_work_dir
-from marketlake.sources.tables import remove_staged, stage
+from marketlake.sources.tables import path_exists, remove_staged, stage
 from marketlake.sources.warehouse import Warehouse, append_table, create_warehouse, read_warehouse
 
 FAIL = "fail"
@@ -68,13 +68,14 @@ def invalid_count() -> Column:
     return F.count_if(~is_valid())
 
 
-def coin_delta(candidates: DataFrame, wh: Warehouse, loaded_at: Column) -> DataFrame:
-    """New asset rows with fresh keys; name and symbol from the earliest ``(collected_at, symbol, name)``."""
+def coin_delta(candidates: DataFrame, wh: Warehouse, loaded_at: Column, start: Column | int | None = None) -> DataFrame:
+    """New asset rows with fresh keys above ``start`` (default: the largest key in use);
+    name and symbol from the earliest ``(collected_at, symbol, name)``."""
     firsts = candidates.groupBy(F.col("id").alias("coin_id")).agg(F.min("name_row").alias("first"))
     new = firsts.join(wh.coins.select("coin_id"), "coin_id", "left_anti").withColumn(
         "_bucket", asset_bucket("coin_id")
     )
-    start = largest_coin_key(wh.coins, wh.crypto_prices)
+    start = largest_coin_key(wh.coins, wh.crypto_prices) if start is None else start
     keyed = assign_sequence(new, start, "coin_key", group="_bucket", order=["coin_id"])
     return keyed.select(
         "coin_key",
@@ -111,12 +112,13 @@ def fact_delta(candidates: DataFrame, wh: Warehouse, stored_dates: list | None =
     return keyed.join(stored.select("coin_key", "time_key"), ["coin_key", "time_key"], "left_anti")
 
 
-def price_rows(new_facts: DataFrame, wh: Warehouse) -> DataFrame:
-    """Fact rows ready to append: fresh ``price_id`` values (by minute, then asset) and ``snapshot_date``."""
+def price_rows(new_facts: DataFrame, wh: Warehouse, start: Column | int | None = None) -> DataFrame:
+    """Fact rows ready to append: fresh ``price_id`` values above ``start`` (default: the
+    largest stored one), by minute, then asset, and ``snapshot_date``."""
     dated = new_facts.withColumn("snapshot_date", F.to_date("collected_at"))
     keyed = assign_sequence(
         dated,
-        stored_max(wh.crypto_prices, "price_id"),
+        stored_max(wh.crypto_prices, "price_id") if start is None else start,
         "price_id",
         group="time_key",
         order=["coin_key"],
@@ -135,6 +137,44 @@ def price_rows(new_facts: DataFrame, wh: Warehouse) -> DataFrame:
     )
 
 
+KEY_MARKS = "_key_marks"
+
+
+def _marks_path(location: str) -> str:
+    return f"{location.rstrip('/')}/{KEY_MARKS}"
+
+
+def reserved_keys(spark: SparkSession, location: str) -> dict[str, int]:
+    """The key high-water marks of a warehouse: every key ever handed out lies at or below them.
+
+    Kept in a two-row table beside the warehouse so a load never scans a whole
+    fact table for its largest key. Without marks (a new warehouse, one written
+    by other means, or marks lost in a failed rewrite) the largest keys in use
+    are read from the tables once, which is always safe.
+    """
+    marks = {}
+    if path_exists(spark, _marks_path(location)):
+        rows = spark.read.parquet(_marks_path(location)).collect()
+        marks = {r["table_name"]: int(r["reserved_through"]) for r in rows}
+    if "coins" not in marks or "crypto_prices" not in marks:
+        wh = read_warehouse(spark, location)
+        facts = wh.crypto_prices.agg(F.max("coin_key"), F.max("price_id")).first()
+        coins = wh.coins.agg(F.max("coin_key")).first()
+        marks = {"coins": max(int(facts[0] or 0), int(coins[0] or 0)), "crypto_prices": int(facts[1] or 0)}
+    return marks
+
+
+def reserve_keys(spark: SparkSession, location: str, marks: dict[str, int]) -> None:
+    """Record new high-water marks before any row using the reserved keys is written.
+
+    Reserving first keeps keys unique even if a write that follows dies
+    half-way: its partial rows hold keys at or below the new marks, and the
+    next load starts above them. Unused reserved keys become gaps.
+    """
+    frame = spark.createDataFrame(sorted(marks.items()), "table_name string, reserved_through long")
+    frame.coalesce(1).write.mode("overwrite").parquet(_marks_path(location))
+
+
 def _append_observed(df: DataFrame, location: str, name: str, key: str) -> tuple[int, int | None, int | None]:
     """Append ``df`` to a warehouse table; returns how many rows it added.
 
@@ -183,14 +223,32 @@ def load_typed(
         snapshots.fact_candidates(typed, first_by_landing=first_by_landing, with_dimensions=True),
         f"{work}/candidates",
     )
-    invalid_rows = int(staged.where(F.col("id").isNull()).agg(F.sum("rows")).first()[0] or 0)
+    summary = staged.agg(
+        F.sum(F.when(F.col("id").isNull(), F.col("rows"))).alias("invalid_rows"),
+        F.count(F.col("id")).alias("candidates"),
+        F.count_distinct(F.col("id")).alias("assets"),
+        F.collect_set(F.when(F.col("id").isNotNull(), F.to_date("collected_at"))).alias("days"),
+    ).first()
+    invalid_rows = int(summary["invalid_rows"] or 0)
+    days = list(summary["days"])
     candidates = staged.where(F.col("id").isNotNull())
-    days = [r[0] for r in candidates.select(F.to_date("collected_at").alias("d")).distinct().collect()]
     if before_write is not None:
         before_write(invalid_rows)
 
+    marks = reserved_keys(spark, location)
+    reserve_keys(
+        spark,
+        location,
+        {
+            "coins": marks["coins"] + int(summary["assets"]),
+            "crypto_prices": marks["crypto_prices"] + int(summary["candidates"]),
+        },
+    )
     new_coins, _, _ = _append_observed(
-        coin_delta(candidates, read_warehouse(spark, location), loaded_at), location, "coins", "coin_key"
+        coin_delta(candidates, read_warehouse(spark, location), loaded_at, start=marks["coins"]),
+        location,
+        "coins",
+        "coin_key",
     )
     minutes = minute_delta(candidates, read_warehouse(spark, location))
     new_minutes = minutes.count()
@@ -198,7 +256,10 @@ def load_typed(
         append_table(minutes, location, "time_intervals")
     wh = read_warehouse(spark, location)
     new_facts, first_id, last_id = _append_observed(
-        price_rows(fact_delta(candidates, wh, days), wh), location, "crypto_prices", "price_id"
+        price_rows(fact_delta(candidates, wh, days), wh, start=marks["crypto_prices"]),
+        location,
+        "crypto_prices",
+        "price_id",
     )
 
     after = read_warehouse(spark, location)

@@ -37,16 +37,33 @@ def stage(df, folder: str):
     return df.sparkSession.read.parquet(folder)
 
 
+def _filesystem(spark, folder: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark, folder: str) -> bool:
+    """Whether a file or folder exists (on any file system Spark can reach)."""
+    try:
+        path, fs = _filesystem(spark, folder)
+    except Exception:
+        try:
+            spark.read.parquet(folder).schema
+            return True
+        except Exception:
+            return False
+    return bool(fs.exists(path))
+
+
 def remove_staged(spark, folder: str) -> None:
     """Delete a staging folder this run created (below the checkpoint root).
 
     Best effort: a folder left behind is only wasted space.
     """
     try:
-        jvm = spark.sparkContext._jvm
+        path, fs = _filesystem(spark, folder)
     except Exception:
         return
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path):
         fs.delete(path, True)

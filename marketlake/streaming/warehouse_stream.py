@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.plans.load import QUARANTINE, load_snapshots
 from marketlake.schemas import LANDED_SCHEMA, SNAPSHOT_CSV_COLUMNS
 from marketlake.session import configure, fresh_work_dir
-from marketlake.sources.tables import remove_staged, stage
+from marketlake.sources.tables import path_exists, remove_staged, stage
 from marketlake.sources.landing import CSV_OPTIONS
 from marketlake.sources.warehouse import read_warehouse
 
@@ -74,18 +74,10 @@ def _table(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def committed_watermark(spark: SparkSession, location: str) -> int | None:
     """The largest ``price_id`` folded into the derived tables by the last completed refresh."""
     path = _table(location, COMMITS_TABLE)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     value = spark.read.parquet(path).agg(F.max("watermark")).first()[0]
     return None if value is None else int(value)
