@@ -118,3 +118,21 @@ def test_landing_files_round_trip(spark, scratch):
     assert rows["dust"].name == 'Dust, "Inc"'
     assert rows["dust"].current_price == Decimal("0.000012345678901235")
     assert rows["alpha"].last_updated == dt.datetime(2025, 1, 1, 0, 4, 30)
+
+
+def test_payload_load_counts_and_sets_aside_in_one_pass(spark, scratch):
+    from marketlake.plans.load import InvalidRowsError
+
+    location = f"{scratch}/wh"
+    df = sample(spark)
+    try:
+        payload_jobs.load_payloads(spark, df, location)
+        raise AssertionError("an unparseable reply must fail the default load")
+    except InvalidRowsError:
+        pass
+    result = payload_jobs.load_payloads(spark, df, location, on_invalid="quarantine")
+    assert (result.new_coins, result.new_facts, result.invalid_rows) == (2, 2, 2)
+    replies = spark.read.parquet(f"{location}/quarantine/replies").collect()
+    assert sorted(r.payload_id for r in replies) == [3, 4]
+    again = payload_jobs.load_payloads(spark, df, location, on_invalid="quarantine")
+    assert (again.new_coins, again.new_minutes, again.new_facts) == (0, 0, 0)
