@@ -31,11 +31,17 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
 
 def marked_rows(raw: DataFrame) -> DataFrame:
     """Every landed row parsed like :func:`typed_rows`, invalid rows kept with ``id`` and
-    ``collected_at`` set to NULL, so one pass can both reduce the valid rows and
-    count the invalid ones (they fall into the single group with a NULL key)."""
+    ``collected_at`` set to NULL and their original text (with reasons) in ``invalid``.
+
+    One pass can then both reduce the valid rows and set the invalid ones
+    aside: grouped by ``invalid`` as well, invalid rows fall into NULL-key
+    groups that keep their text and a repeat count.
+    """
     valid = is_valid()
     extra = [c for c in raw.columns if c not in RAW_COLUMNS]
+    original = F.struct(*[F.col(c) for c in raw.columns], invalid_reasons().alias("reasons"))
     return raw.select(
+        F.when(~valid, original).alias("invalid"),
         F.when(valid, F.col("id")).alias("id"),
         "symbol",
         "name",
@@ -99,13 +105,16 @@ def fact_candidates(typed: DataFrame, first_by_landing: bool = False, with_dimen
 
     Rows that repeat exactly collapse and the result does not depend on landing
     order (unless ``first_by_landing``); ``rows`` counts the landed rows behind
-    each candidate. With ``with_dimensions`` the candidate
+    each candidate. Rows from :func:`marked_rows` are also grouped by their
+    ``invalid`` text, so invalid rows survive as NULL-key groups.
+    With ``with_dimensions`` the candidate
     also carries what the two dimensions need from the same pass:
     ``name_row`` (the earliest ``(collected_at, symbol, name)`` of the id in
     this minute) and ``minute_first`` (the earliest poll time of the minute),
     both taken from the earliest landing first when ``first_by_landing``.
     """
     keyed = typed.withColumn("time_key", minute_key("collected_at"))
+    keys = ["id", "time_key"] + (["invalid"] if "invalid" in typed.columns else [])
     aggs = [F.min(first_row_key(first_by_landing)).alias("first"), F.count(F.lit(1)).alias("rows")]
     if with_dimensions:
         # With landing order, the file that landed first also decides the frozen
@@ -114,10 +123,9 @@ def fact_candidates(typed: DataFrame, first_by_landing: bool = False, with_dimen
         first = [F.col("landed_at").alias("landed_at")] if first_by_landing else []
         aggs.append(F.min(F.struct(*first, "collected_at", "symbol", "name")).alias("name_row"))
         aggs.append(F.min(F.struct(*first, "collected_at")).alias("minute_first"))
-    grouped = keyed.groupBy("id", "time_key").agg(*aggs)
+    grouped = keyed.groupBy(*keys).agg(*aggs)
     columns = [
-        "id",
-        "time_key",
+        *keys,
         "rows",
         F.col("first.collected_at").alias("collected_at"),
         *[F.col(f"first.{column}").alias(name) for column, name in MEASURES_IN_ORDER],

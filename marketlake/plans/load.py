@@ -175,6 +175,15 @@ def reserve_keys(spark: SparkSession, location: str, marks: dict[str, int]) -> N
     frame.coalesce(1).write.mode("overwrite").parquet(_marks_path(location))
 
 
+def _set_aside(staged: DataFrame) -> DataFrame | None:
+    """Invalid landed rows kept in the staged candidates, one row per landed row again."""
+    if "invalid" not in staged.columns:
+        return None
+    groups = staged.where(F.col("id").isNull() & F.col("invalid").isNotNull())
+    repeated = groups.select("invalid", F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int"))).alias("_n"))
+    return repeated.select("invalid.*")
+
+
 def _append_observed(df: DataFrame, location: str, name: str, key: str) -> tuple[int, int | None, int | None]:
     """Append ``df`` to a warehouse table; returns how many rows it added.
 
@@ -210,9 +219,10 @@ def load_typed(
     ``first_by_landing``, ``landed_at``); rows with a NULL ``id`` are invalid
     and are only counted. The fact candidates are staged once as a Parquet
     table below the checkpoint root (they feed all three deltas); each delta
-    is then appended straight from its plan. ``before_write(invalid_rows)`` is
-    called once the candidates are staged and before the first warehouse write
-    (the snapshot load checks validation there). Returns the insert counts and
+    is then appended straight from its plan. ``before_write(invalid_rows,
+    set_aside)`` is called once the candidates are staged and before the first
+    warehouse write (the snapshot load checks validation there); ``set_aside``
+    holds the invalid rows' original text when ``typed`` carries it. Returns the insert counts and
     the inserted facts (with ``coin_id``).
     """
     work = fresh_work_dir(spark, "load")
@@ -233,7 +243,7 @@ def load_typed(
     days = list(summary["days"])
     candidates = staged.where(F.col("id").isNotNull())
     if before_write is not None:
-        before_write(invalid_rows)
+        before_write(invalid_rows, _set_aside(staged))
 
     marks = reserved_keys(spark, location)
     reserve_keys(
@@ -302,12 +312,12 @@ def load_snapshots(
     if on_invalid not in (FAIL, QUARANTINE):
         raise ValueError(f"on_invalid must be {FAIL!r} or {QUARANTINE!r}")
 
-    def check_validation(invalid_rows: int) -> None:
+    def check_validation(invalid_rows: int, set_aside: DataFrame | None) -> None:
         if invalid_rows and on_invalid == FAIL:
             raise InvalidRowsError(f"{invalid_rows} landed rows fail validation; nothing was written")
         if invalid_rows:
             target = quarantine_location or f"{location.rstrip('/')}/quarantine"
-            quarantine_rows(snapshots.invalid_rows(raw), target)
+            quarantine_rows(set_aside, target)
             log.warning("Set aside %d invalid landed rows", invalid_rows)
 
     return load_typed(

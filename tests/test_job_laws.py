@@ -70,3 +70,22 @@ def test_ad_hoc_sql_daily_summary_agrees_with_history(spark):
     history = jobs.price_history(spark, data_dir).collect()
     assert sum(r.points for r in summary) == len(history)
     assert max(r.high_usd for r in summary) == max(r.price_usd for r in history)
+
+
+def test_quarantine_keeps_every_invalid_row_with_repeats(spark, scratch):
+    from marketlake.operators.snapshots import invalid_rows
+    from marketlake.plans.load import load_snapshots
+    from marketlake.sources.landing import read_landed_table
+    from marketlake.sources.warehouse import copy_warehouse, read_warehouse
+    from tests.conftest import normalized_rows
+
+    data_dir = str(data_root() / "odd")
+    location = f"{scratch}/wh"
+    copy_warehouse(read_warehouse(spark, data_dir), location)
+    raw = read_landed_table(spark, data_dir)
+    result = load_snapshots(spark, raw, location, on_invalid="quarantine")
+    quarantined = spark.read.parquet(f"{location}/quarantine").drop("quarantined_at")
+    expected = invalid_rows(raw)
+    assert result.invalid_rows == expected.count() > 0
+    assert quarantined.columns == expected.columns
+    assert normalized_rows(quarantined.collect()) == normalized_rows(expected.collect())
