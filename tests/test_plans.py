@@ -41,3 +41,32 @@ def test_landed_scan_reads_only_needed_columns(spark):
     df = jobs.coin_activity_span(spark, str(data_root() / "sf0.001"))
     text = plan(df)
     assert "landed_at:timestamp" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_load_anti_join_prunes_stored_days(spark, scratch):
+    import datetime as dt
+    from pathlib import Path
+
+    from marketlake.operators import snapshots
+    from marketlake.plans.load import fact_delta, load_snapshots
+    from marketlake.sources.landing import read_landing_csv
+    from marketlake.sources.warehouse import read_warehouse
+    from tests.fixtures import write_polls
+
+    landing = write_polls(Path(scratch) / "landing")
+    location = f"{scratch}/wh"
+    raw = read_landing_csv(spark, str(landing))
+    load_snapshots(spark, raw, location)
+    candidates = snapshots.fact_candidates(snapshots.typed_rows(raw))
+    delta = fact_delta(candidates, read_warehouse(spark, location), [dt.date(2024, 12, 31), dt.date(2025, 1, 1)])
+    text = plan(delta)
+    scan = [line for line in text.split("\n") if "crypto_prices.parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(snapshot_date" in scan
+    assert "snapshot_date" in scan.split("PartitionFilters:")[1].split("]")[0]
+    assert delta.count() == 0
+
+
+def test_small_dimensions_are_broadcast_after_measuring(spark):
+    df = jobs.latest_prices(spark, str(data_root() / "sf0.01"))
+    df.collect()
+    assert "BroadcastHashJoin" in plan(df)
