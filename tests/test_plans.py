@@ -59,10 +59,14 @@ def test_load_anti_join_prunes_stored_days(spark, scratch):
     load_snapshots(spark, raw, location)
     candidates = snapshots.fact_candidates(snapshots.typed_rows(raw))
     delta = fact_delta(candidates, read_warehouse(spark, location), [dt.date(2024, 12, 31), dt.date(2025, 1, 1)])
-    text = plan(delta)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = plan(delta)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     scan = [line for line in text.split("\n") if "crypto_prices.parquet" in line][0]
-    assert "PartitionFilters: [isnotnull(snapshot_date" in scan
-    assert "snapshot_date" in scan.split("PartitionFilters:")[1].split("]")[0]
+    partition_filters = scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "snapshot_date" in partition_filters and "2025-01-01" in partition_filters
     assert delta.count() == 0
 
 
