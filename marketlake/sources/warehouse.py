@@ -2,7 +2,10 @@
 
 Tables are Parquet folders named ``<table>.parquet`` below one location; the
 fact table is partitioned by ``snapshot_date`` so loads and date-bounded
-queries prune whole days. Queries take a :class:`Warehouse` of three DataFrames,
+queries prune whole days. Layout invariant: a fact's ``snapshot_date`` is the
+UTC date of its poll time, the same minute as its ``time_key``. Every row this
+library appends is written that way, and the load relies on it when it prunes
+the stored facts it compares against to the days of the landed rows. Queries take a :class:`Warehouse` of three DataFrames,
 so they run alike on Parquet, on an external database read over JDBC, or on
 in-memory frames built by a test.
 
