@@ -8,9 +8,12 @@ every step is an anti-join against what is stored, a rerun after a stop at any
 point (even in the middle of a table's write) converges to the warehouse a
 single uninterrupted load gives.
 
-Each delta is checkpointed (to the shared checkpoint folder) before it is
-counted and appended: a plan that reads a table and then appends to it would
-otherwise be re-evaluated against the grown table.
+The landed rows are read once: validation, per-minute deduplication and the
+set-aside of invalid rows happen in one aggregation, staged as a Parquet table
+below the shared checkpoint folder. Each delta is then appended straight from
+its plan in one job (the table's files are listed before the write commits),
+and its count is taken from the key range observed during the write, never by
+re-evaluating a plan against the grown table.
 
 Rows are validated before anything is written. By default any invalid row
 fails the load; with ``on_invalid="quarantine"`` invalid rows are written apart,
@@ -175,13 +178,25 @@ def reserve_keys(spark: SparkSession, location: str, marks: dict[str, int]) -> N
     frame.coalesce(1).write.mode("overwrite").parquet(_marks_path(location))
 
 
+# Copies of one invalid row are restored in chunks of this many rows.
+REPEAT_CHUNK = 4096
+
+
 def _set_aside(staged: DataFrame) -> DataFrame | None:
-    """Invalid landed rows kept in the staged candidates, one row per landed row again."""
+    """Invalid landed rows kept in the staged candidates, one row per landed row again.
+
+    Copies are restored in fixed-size chunks that are spread over tasks first,
+    so even a row landed millions of times never becomes one huge array or
+    one overloaded task.
+    """
     if "invalid" not in staged.columns:
         return None
     groups = staged.where(F.col("id").isNull() & F.col("invalid").isNotNull())
-    repeated = groups.select("invalid", F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int"))).alias("_n"))
-    return repeated.select("invalid.*")
+    last_chunk = F.floor((F.col("rows") - 1) / REPEAT_CHUNK).cast("long")
+    chunks = groups.select("invalid", "rows", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("chunk"))
+    size = F.least(F.lit(REPEAT_CHUNK).cast("long"), F.col("rows") - F.col("chunk") * REPEAT_CHUNK)
+    copies = chunks.hint("rebalance").select("invalid", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_n"))
+    return copies.select("invalid.*")
 
 
 def _append_observed(df: DataFrame, location: str, name: str, key: str) -> tuple[int, int | None, int | None]:
@@ -222,10 +237,18 @@ def load_typed(
     is then appended straight from its plan. ``before_write(invalid_rows,
     set_aside)`` is called once the candidates are staged and before the first
     warehouse write (the snapshot load checks validation there); ``set_aside``
-    holds the invalid rows' original text when ``typed`` carries it. Returns the insert counts and
-    the inserted facts (with ``coin_id``).
+    holds the invalid rows' original text when ``typed`` carries it. Returns
+    the insert counts and the inserted facts (with ``coin_id``). The staged
+    table is removed when the load ends, also when it fails.
     """
     work = fresh_work_dir(spark, "load")
+    try:
+        return _load_staged(spark, typed, location, work, loaded_at, first_by_landing, before_write)
+    finally:
+        remove_staged(spark, work)
+
+
+def _load_staged(spark, typed, location, work, loaded_at, first_by_landing, before_write) -> LoadResult:
     loaded_at = F.current_timestamp() if loaded_at is None else loaded_at
     create_warehouse(spark, location)
 
@@ -279,7 +302,6 @@ def load_typed(
         else after.crypto_prices.limit(0)
     )
     inserted = inserted.join(after.coins.select("coin_key", "coin_id"), "coin_key").select(*INSERTED_FACT_COLUMNS)
-    remove_staged(spark, work)
     log.info(
         "Inserted %d new coins, %d new time intervals, %d new price records into %s",
         new_coins, new_minutes, new_facts, location,

@@ -70,3 +70,18 @@ def test_window_free_rank_helpers_agree_with_window(spark):
     for g, v, n in b:
         offsets.setdefault(g, n)
     assert [(g, v, n - offsets[g] + 1) for g, v, n in b] == a
+
+
+def test_set_aside_restores_every_copy(spark):
+    from marketlake.plans.load import REPEAT_CHUNK, _set_aside
+
+    staged = spark.createDataFrame(
+        [
+            (None, None, {"id": "x", "reasons": ["id"]}, 1),
+            (None, None, {"id": "y", "reasons": ["id"]}, REPEAT_CHUNK * 2 + 3),
+            ("ok", 1, None, 5),
+        ],
+        "id string, time_key long, invalid struct<id:string,reasons:array<string>>, rows long",
+    )
+    out = _set_aside(staged).groupBy("id").count().collect()
+    assert sorted((r.id, r["count"]) for r in out) == [("x", 1), ("y", REPEAT_CHUNK * 2 + 3)]
