@@ -99,16 +99,33 @@ def refresh_derived(spark: SparkSession, location: str) -> int:
     of those days (dynamic partition overwrite; other days stay untouched).
     The watermark is committed last, so a refresh cut short is simply redone:
     a version folder without a commit is ignored and recomputing a day is
-    idempotent. Returns the number of facts folded in.
+    idempotent. Versions this process wrote are removed once two newer ones
+    are committed; the commit log grows by one tiny row per refresh. Returns
+    the number of facts folded in.
     """
     wh = read_warehouse(spark, location)
     mark = committed_watermark(spark, location)
-    new = wh.crypto_prices if mark is None else wh.crypto_prices.where(F.col("price_id") > mark)
     work = fresh_work_dir(spark, "derived-refresh")
-    new = stage(new, work)
+    try:
+        return _refresh(spark, location, wh, mark, work)
+    finally:
+        remove_staged(spark, work)
+
+
+# Version folders of the newest-facts table written by this process, per warehouse, oldest first.
+_WRITTEN_VERSIONS: dict[str, list[str]] = {}
+KEEP_VERSIONS = 2
+
+
+def _refresh(spark: SparkSession, location: str, wh, mark: int | None, work: str) -> int:
+    if mark is None:
+        # First refresh: aggregate straight from the whole table, nothing staged.
+        new = wh.crypto_prices
+    else:
+        # Later refreshes: only the facts loaded since, a small table.
+        new = stage(wh.crypto_prices.where(F.col("price_id") > mark), work)
     summary = new.agg(F.max("price_id"), F.count(F.lit(1))).first()
     if summary[0] is None:
-        remove_staged(spark, work)
         return 0
     top, folded = int(summary[0]), int(summary[1])
 
@@ -116,7 +133,8 @@ def refresh_derived(spark: SparkSession, location: str) -> int:
     base = new if mark is None else spark.read.parquet(f"{latest_root}/v={mark}").unionByName(new)
     newest = base.groupBy("coin_key").agg(F.max("time_key").alias("time_key"))
     latest = base.join(newest, ["coin_key", "time_key"], "left_semi").dropDuplicates(["price_id"])
-    latest.write.mode("overwrite").parquet(f"{latest_root}/v={top}")
+    version_path = f"{latest_root}/v={top}"
+    latest.write.mode("overwrite").parquet(version_path)
 
     hourly_path = _table(location, HOURLY_TABLE)
     if mark is None:
@@ -135,7 +153,10 @@ def refresh_derived(spark: SparkSession, location: str) -> int:
     spark.createDataFrame([(top, folded)], "watermark long, folded long").withColumn(
         "committed_at", F.current_timestamp()
     ).write.mode("append").parquet(_table(location, COMMITS_TABLE))
-    remove_staged(spark, work)
+    written = _WRITTEN_VERSIONS.setdefault(latest_root, [])
+    written.append(version_path)
+    while len(written) > KEEP_VERSIONS:
+        remove_staged(spark, written.pop(0))
     return folded
 
 
