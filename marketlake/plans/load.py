@@ -350,3 +350,33 @@ def load_snapshots(
         first_by_landing=first_by_landing,
         before_write=check_validation,
     )
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Load a folder of landed snapshot CSV files into a warehouse and print the counts."""
+    import argparse
+
+    from marketlake.session import configure
+    from marketlake.sources.landing import read_landing_csv
+
+    parser = argparse.ArgumentParser(description="Insert-only load of landed snapshot CSV files into the warehouse.")
+    parser.add_argument("landing_dir")
+    parser.add_argument("warehouse_dir")
+    parser.add_argument("--quarantine", action="store_true", help="set invalid rows aside instead of failing")
+    args = parser.parse_args(argv)
+    spark = configure(SparkSession.builder.getOrCreate())
+    result = load_snapshots(
+        spark,
+        read_landing_csv(spark, args.landing_dir),
+        args.warehouse_dir,
+        on_invalid=QUARANTINE if args.quarantine else FAIL,
+    )
+    print(f"Inserted {result.new_coins} new coins")
+    print(f"Inserted {result.new_minutes} new time intervals")
+    print(f"Inserted {result.new_facts} new price records")
+    if result.invalid_rows:
+        print(f"Set aside {result.invalid_rows} invalid rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -247,3 +247,23 @@ def streamed_hourly_average(spark: SparkSession, location: str) -> DataFrame:
         .select("coin_id", "name", "symbol", "hour", avg)
         .orderBy("name", "coin_id", "hour")
     )
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the continuous load of a landing folder into a warehouse."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Continuously load landed snapshot CSV files into the warehouse.")
+    parser.add_argument("landing_dir")
+    parser.add_argument("warehouse_dir")
+    parser.add_argument("checkpoint_dir", help="stream checkpoint folder every executor can reach")
+    parser.add_argument("--once", action="store_true", help="load what has landed, then stop")
+    args = parser.parse_args(argv)
+    spark = configure(SparkSession.builder.getOrCreate())
+    trigger = {"availableNow": True} if args.once else None
+    query = start_warehouse_stream(landing_csv_stream(spark, args.landing_dir), args.warehouse_dir, args.checkpoint_dir, trigger)
+    query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
