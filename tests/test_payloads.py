@@ -136,3 +136,35 @@ def test_payload_load_counts_and_sets_aside_in_one_pass(spark, scratch):
     assert sorted(r.payload_id for r in replies) == [3, 4]
     again = payload_jobs.load_payloads(spark, df, location, on_invalid="quarantine")
     assert (again.new_coins, again.new_minutes, again.new_facts) == (0, 0, 0)
+
+
+def test_replies_to_files_to_warehouse_round_trip(spark, scratch):
+    from marketlake.plans.load import load_snapshots
+    from marketlake.sources.landing import read_landing_csv
+    from marketlake.sources.warehouse import read_warehouse
+    from tests.conftest import normalized_rows
+
+    replies = payload_frame(
+        spark,
+        [
+            (1, "c1", T0, 200, json.dumps(ITEMS)),
+            (2, "c1", T0 + dt.timedelta(minutes=5), 200, json.dumps(ITEMS)),
+        ],
+    )
+    landing = f"{scratch}/landing"
+    payload_jobs.write_landing_files(payload_jobs.landing_snapshots(replies), landing)
+    via_files = f"{scratch}/via_files"
+    load_snapshots(spark, read_landing_csv(spark, landing), via_files)
+    direct = f"{scratch}/direct"
+    payload_jobs.load_payloads(spark, replies, direct)
+
+    def facts(location):
+        wh = read_warehouse(spark, location)
+        rows = wh.crypto_prices.join(wh.coins, "coin_key").select(
+            "coin_id", "name", "symbol", "time_key", "price_usd", "market_cap", "volume_24h",
+            "price_change_pct_24h", "collected_at",
+        )
+        return normalized_rows(rows.collect())
+
+    assert facts(via_files) == facts(direct)
+    assert len(facts(direct)) == 4
