@@ -182,12 +182,12 @@ def reserve_keys(spark: SparkSession, location: str, marks: dict[str, int]) -> N
 REPEAT_CHUNK = 4096
 
 
-def _set_aside(staged: DataFrame) -> DataFrame | None:
+def _set_aside(staged: DataFrame, most_copies: int) -> DataFrame | None:
     """Invalid landed rows kept in the staged candidates, one row per landed row again.
 
-    Copies are restored in fixed-size chunks that are spread over tasks first,
-    so even a row landed millions of times never becomes one huge array or
-    one overloaded task.
+    Copies are restored in fixed-size chunks, spread over tasks first when
+    some row has more copies than one chunk, so even a row landed millions of
+    times never becomes one huge array or one overloaded task.
     """
     if "invalid" not in staged.columns:
         return None
@@ -195,7 +195,9 @@ def _set_aside(staged: DataFrame) -> DataFrame | None:
     last_chunk = F.floor((F.col("rows") - 1) / REPEAT_CHUNK).cast("long")
     chunks = groups.select("invalid", "rows", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("chunk"))
     size = F.least(F.lit(REPEAT_CHUNK).cast("long"), F.col("rows") - F.col("chunk") * REPEAT_CHUNK)
-    copies = chunks.hint("rebalance").select("invalid", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_n"))
+    if most_copies > REPEAT_CHUNK:
+        chunks = chunks.hint("rebalance")
+    copies = chunks.select("invalid", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_n"))
     return copies.select("invalid.*")
 
 
@@ -258,6 +260,7 @@ def _load_staged(spark, typed, location, work, loaded_at, first_by_landing, befo
     )
     summary = staged.agg(
         F.sum(F.when(F.col("id").isNull(), F.col("rows"))).alias("invalid_rows"),
+        F.max(F.when(F.col("id").isNull(), F.col("rows"))).alias("most_copies"),
         F.count(F.col("id")).alias("candidates"),
         F.count_distinct(F.col("id")).alias("assets"),
         F.collect_set(F.when(F.col("id").isNotNull(), F.to_date("collected_at"))).alias("days"),
@@ -266,7 +269,7 @@ def _load_staged(spark, typed, location, work, loaded_at, first_by_landing, befo
     days = list(summary["days"])
     candidates = staged.where(F.col("id").isNotNull())
     if before_write is not None:
-        before_write(invalid_rows, _set_aside(staged))
+        before_write(invalid_rows, _set_aside(staged, int(summary["most_copies"] or 0)))
 
     marks = reserved_keys(spark, location)
     reserve_keys(

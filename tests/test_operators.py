@@ -83,5 +83,5 @@ def test_set_aside_restores_every_copy(spark):
         ],
         "id string, time_key long, invalid struct<id:string,reasons:array<string>>, rows long",
     )
-    out = _set_aside(staged).groupBy("id").count().collect()
+    out = _set_aside(staged, REPEAT_CHUNK * 2 + 3).groupBy("id").count().collect()
     assert sorted((r.id, r["count"]) for r in out) == [("x", 1), ("y", REPEAT_CHUNK * 2 + 3)]
