@@ -57,8 +57,7 @@ def star(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
     return _with_time(_with_coin(facts, wh), wh)
 
 
-def latest_prices(wh: Warehouse) -> DataFrame:
-    """Every asset's newest stored price, cap and 24h change with its poll time, by name."""
+def _latest_rows(wh: Warehouse) -> DataFrame:
     rows = star(wh, latest_per_coin(wh))
     return rows.select(
         "coin_id",
@@ -68,7 +67,12 @@ def latest_prices(wh: Warehouse) -> DataFrame:
         "market_cap",
         "price_change_pct_24h",
         F.col("timestamp").alias("last_updated"),
-    ).orderBy("name", "coin_id", "price_usd")
+    )
+
+
+def latest_prices(wh: Warehouse) -> DataFrame:
+    """Every asset's newest stored price, cap and 24h change with its poll time, by name."""
+    return _latest_rows(wh).orderBy("name", "coin_id", "price_usd")
 
 
 def latest_snapshot(wh: Warehouse) -> DataFrame:
@@ -165,14 +169,14 @@ def market_cap_rankings(wh: Warehouse) -> DataFrame:
     and numbers rows inside cap buckets with offsets from the small table of
     bucket sizes (no single-partition window).
     """
-    latest = latest_prices(wh).withColumn("_bucket", cap_bucket(F.col("market_cap")))
+    latest = _latest_rows(wh).withColumn("_bucket", cap_bucket(F.col("market_cap")))
     ranked = assign_sequence(latest, 0, "rank", group="_bucket", order=cap_order())
     return ranked.select("rank", *[c for c in latest.columns if c != "_bucket"]).orderBy("rank")
 
 
 def top_by_cap(wh: Warehouse, k: int = TOP_K) -> DataFrame:
     """The ``k`` largest assets by the cap of their own newest row."""
-    latest = latest_prices(wh)
+    latest = _latest_rows(wh)
     return _ranked_top(latest, cap_order(), k, "rank", "long").select(
         "rank", "coin_id", "name", "symbol", "price_usd", "market_cap", "price_change_pct_24h", "last_updated"
     )
