@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.repeated_passages import remove_repeated_passages
+from marketlake.llm.shingle_join import near_duplicate_groups
 from marketlake.session import configure
 from marketlake.sources.tables import table_path
 
@@ -18,3 +19,8 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words, words removed because their passage occurs earlier, and a digest of what is kept."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: size of its shingle set and the near-duplicate group it belongs to."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents"))
