@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.llm.columns import schema_with
 from marketlake.llm.words import WHITE, runs_of, split_words, text_slices
 from marketlake.session import fresh_work_dir
 from marketlake.sources.tables import stage
@@ -283,5 +284,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         .agg(F.collect_list(F.struct("start", "windows")).alias("__ranges"))
     )
     joined = docs.withColumn("__row_key", _row_key()).join(ranges, "__row_key", "left").drop("__row_key")
-    schema = joined.drop("__ranges").schema.add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
+    schema = schema_with(joined.drop("__ranges"), "kept_text string, n_words long, n_removed long")
     return joined.mapInArrow(lambda b: _without_ranges(b, window), schema)

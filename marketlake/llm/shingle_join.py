@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
+from marketlake.llm.tiles import in_tiles, link_batch, whole_tiles
 from marketlake.llm.words import Words, mix, runs_of, split_words, text_slices
 from marketlake.session import fresh_work_dir
 from marketlake.sources.tables import stage
@@ -121,34 +122,6 @@ def _forest(ids: np.ndarray, sizes: np.ndarray, marks: np.ndarray, linked: Calla
     return links
 
 
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whole tiles from rows sorted by ``tile``."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        tile = batch.column("tile").to_numpy()
-        cuts = np.append(0, np.flatnonzero(np.diff(tile)) + 1)
-        if held and held[0].column("tile")[0].as_py() != tile[0]:
-            yield _joined(held)
-            held = []
-        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            yield _joined([*held, batch.slice(a, b - a)])
-            held = []
-        held.append(batch.slice(int(cuts[-1])))
-    if held:
-        yield _joined(held)
-
-
-def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    return parts[0] if len(parts) == 1 else pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
-
-
-def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    pairs = np.array(links, np.int64).reshape(-1, 2)
-    return pa.record_batch({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-
 def _binary_rows(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a binary column as one array of ``dtype``, and the rows' bounds in it."""
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
@@ -159,14 +132,14 @@ def _binary_rows(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]
 
 def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links: list[tuple[int, int]] = []
-    for tile in _tiles(batches):
+    for tile in whole_tiles(batches):
         if tile.num_rows > 1:
             marks = _binary_rows(tile.column("signature"), np.uint64)[0].reshape(tile.num_rows, -1)
             links += _forest(tile.column("doc_id").to_numpy(), tile.column("n_shingles").to_numpy(), marks, None)
         if len(links) > 50_000:
-            yield _link_batch(links)
+            yield link_batch(links)
             links = []
-    yield _link_batch(links)
+    yield link_batch(links)
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +153,7 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tile in _tiles(batches):
+    for tile in whole_tiles(batches):
         if tile.num_rows < 2:
             continue
         values, first = _binary_rows(tile.column("shingles"), np.uint64)
@@ -196,19 +169,7 @@ def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return found
 
         marks = signatures(values, first).view(np.uint64)
-        yield _link_batch(_forest(tile.column("doc_id").to_numpy(), np.diff(first), marks, linked))
-
-
-def _in_tiles(rows: DataFrame, group: str, blocks: str) -> DataFrame:
-    """Add ``tile``: a group of one block is one tile, one of more blocks has a tile for every pair of blocks."""
-    own = F.pmod(F.xxhash64("doc_id"), F.col(blocks))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
-    return (
-        rows.withColumn("own_block", own)
-        .withColumn("other_block", other)
-        .withColumn("tile", F.xxhash64(group, F.least("own_block", "other_block"), F.greatest("own_block", "other_block")))
-        .drop("own_block", "other_block", group, blocks)
-    )
+        yield link_batch(_forest(tile.column("doc_id").to_numpy(), np.diff(first), marks, linked))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -242,7 +203,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     crowds = members.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
     crowds = crowds.select("cell", F.ceil(F.col("n") / BLOCK_DOCUMENTS).alias("blocks"))
-    meeting = _in_tiles(members.join(crowds, "cell"), "cell", "blocks")
+    meeting = in_tiles(members.join(crowds, "cell"), "doc_id", "cell", "blocks")
     candidates = connected_components(
         meeting.join(distinct.select("doc_id", "n_shingles", "signature"), "doc_id")
         .repartition("tile")
@@ -253,7 +214,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     weights = candidates.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
-    grouped = _in_tiles(candidates.join(weights, "component").select(F.col("node").alias("doc_id"), "component", "blocks"), "component", "blocks")
+    grouped = in_tiles(
+        candidates.join(weights, "component").select(F.col("node").alias("doc_id"), "component", "blocks"), "doc_id", "component", "blocks"
+    )
     links = (
         docs.select("doc_id", "text")
         .join(grouped, "doc_id")
