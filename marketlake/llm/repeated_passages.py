@@ -71,12 +71,12 @@ def _anchors(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[np.nda
 
 def _prefix_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch.column("row_key").to_numpy(zero_copy_only=False)
+        keys = batch.column("place").to_numpy(zero_copy_only=False)
         for at, to, texts in text_slices(batch.column("text")):
             words = split_words(texts)
             anchor, _, _, prefix = _anchors(words.hashes, words.first, window)
             owner = at + np.searchsorted(words.first, anchor, "right") - 1
-            yield pa.record_batch({"prefix": prefix.view(np.int64), "row_key": keys[owner].astype(np.int64)})
+            yield pa.record_batch({"prefix": prefix.view(np.int64), "place": keys[owner].astype(np.int64)})
 
 
 def _shared_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,19 +85,19 @@ def _shared_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         if not batch.num_rows:
             continue
-        prefix, key = (batch.column(c).to_numpy() for c in ("prefix", "row_key"))
+        prefix, key = (batch.column(c).to_numpy() for c in ("prefix", "place"))
         if held is None:
-            yield pa.record_batch({"prefix": prefix[:1], "row_key": key[:1]})
+            yield pa.record_batch({"prefix": prefix[:1], "place": key[:1]})
         else:
             prefix, key = np.append(held[0], prefix), np.append(held[1], key)
         same = prefix[1:] == prefix[:-1]
         keep = np.append(False, same) | np.append(same, False)
         if held is not None:
             keep[0] |= held[2]
-        yield pa.record_batch({"prefix": prefix[:-1][keep[:-1]], "row_key": key[:-1][keep[:-1]]})
+        yield pa.record_batch({"prefix": prefix[:-1][keep[:-1]], "place": key[:-1][keep[:-1]]})
         held = prefix[-1:], key[-1:], bool(keep[-1])
     if held is not None:
-        yield pa.record_batch({"prefix": held[0], "row_key": held[1]})
+        yield pa.record_batch({"prefix": held[0], "place": held[1]})
 
 
 def _spaced(text: bytes) -> bytes:
@@ -236,16 +236,18 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     smaller id, or in the same document at an earlier word. Documents that share
     an id are ordered by a hash of their text.
     """
-    kept = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text", _row_key().alias("row_key"))
-    prefixes = kept.select("text", "row_key").mapInArrow(lambda b: _prefix_rows(b, window), "prefix long, row_key long")
+    # Anchors travel with the document id, which compresses well. Documents that share an id share their marks, which only keeps more anchors.
+    place = F.coalesce("doc_id", F.xxhash64("text"))
+    kept = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text", _row_key().alias("row_key"), place.alias("place"))
+    prefixes = kept.select("text", "place").mapInArrow(lambda b: _prefix_rows(b, window), "prefix long, place long")
     shared = (
-        prefixes.repartitionByRange("prefix", "row_key")
+        prefixes.repartitionByRange("prefix", "place")
         .sortWithinPartitions("prefix")
-        .mapInArrow(_shared_prefixes, "prefix long, row_key long")
-        .groupBy("row_key")
+        .mapInArrow(_shared_prefixes, "prefix long, place long")
+        .groupBy("place")
         .agg(F.collect_set("prefix").alias("prefixes"))
     )
-    suffixes = kept.join(shared, "row_key").mapInArrow(
+    suffixes = kept.join(shared, "place").mapInArrow(
         lambda b: _suffix_rows(b, window),
         "suffix binary, before binary, doc_id long, row_key long, start long, windows int",
     )
