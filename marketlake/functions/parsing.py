@@ -13,7 +13,9 @@ from marketlake.schemas import AMOUNT
 
 # Poll times are written by the collectors as local wall-clock text in this form.
 POLL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-POLL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+POLL_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# ISO 8601 date and time; a bare time or date would be completed from the current date.
+PROVIDER_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,7 +44,8 @@ def parse_poll_time(c: Column | str) -> Column:
 
 def parse_provider_time(c: Column | str) -> Column:
     """The provider's ISO 8601 update time with its zone, or NULL if missing or unparseable."""
-    return _col(c).try_cast("timestamp")
+    c = _col(c)
+    return F.when(c.rlike(PROVIDER_TIME_PATTERN), c.try_cast("timestamp"))
 
 
 def minute_key(ts: Column | str) -> Column:

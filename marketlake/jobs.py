@@ -20,7 +20,8 @@ from marketlake.plans import analytics, landing_reports, payload_jobs, reports
 from marketlake.plans.sql import DAILY_ASSET_SUMMARY, run_sql
 from marketlake.session import configure, fresh_work_dir
 from marketlake.sources.landing import read_landed_table
-from marketlake.sources.payloads import read_payloads
+from marketlake.sources.payloads import read_payloads, unparseable_replies
+from marketlake.sources.tables import stage
 from marketlake.sources.warehouse import Warehouse, read_warehouse
 
 # Asset whose history the price-history job shows by default: the flagship asset.
@@ -154,8 +155,10 @@ def typed_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_reports.typed_snapshot_rows(_landed(spark, data_dir))
 
 
-def quarantine_invalid_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing_reports.quarantine_invalid_snapshot_rows(_landed(spark, data_dir))
+def quarantine_invalid_snapshot_rows(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Write the invalid landed rows to a new quarantine folder (below the checkpoint root by default) and return them."""
+    invalid = landing_reports.quarantine_invalid_snapshot_rows(_landed(spark, data_dir))
+    return stage(invalid, quarantine_dir or fresh_work_dir(spark, "quarantine"))
 
 
 def dedup_snapshot_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +202,10 @@ def name_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing_reports.landing_profile(_landed(spark, data_dir))
+    """Profile the landed columns, and print a few landed rows to read beside the profile."""
+    raw = _landed(spark, data_dir)
+    landing_reports.landing_sample(raw).show(truncate=False)
+    return landing_reports.landing_profile(raw)
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,8 +213,15 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Saved API replies.
-def payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payload_jobs.payload_ingest(_payloads(spark, data_dir))
+def _set_replies_aside(spark: SparkSession, payloads: DataFrame, quarantine_dir: str | None) -> None:
+    stage(unparseable_replies(payloads), quarantine_dir or fresh_work_dir(spark, "reply-quarantine"))
+
+
+def payload_ingest(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Flatten the saved replies; those that can't be parsed are written to a new quarantine folder."""
+    payloads = _payloads(spark, data_dir)
+    _set_replies_aside(spark, payloads, quarantine_dir)
+    return payload_jobs.payload_ingest(payloads)
 
 
 def payload_field_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,11 +232,12 @@ def collector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_jobs.collector_outages(_payloads(spark, data_dir))
 
 
-def payload_landing_write(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+def payload_landing_write(spark: SparkSession, data_dir: str, landing_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Write landed CSV files from the saved replies (to a fresh folder below the
-    checkpoint root unless ``landing_dir`` is given) and return them read back."""
-    target = landing_dir or fresh_work_dir(spark, "landing")
-    return payload_jobs.payload_landing_write(spark, _payloads(spark, data_dir), target)
+    checkpoint root unless ``landing_dir`` is given) and return them read back. Replies that can't be parsed are set aside."""
+    payloads = _payloads(spark, data_dir)
+    _set_replies_aside(spark, payloads, quarantine_dir)
+    return payload_jobs.payload_landing_write(spark, payloads, landing_dir or fresh_work_dir(spark, "landing"))
 
 
 JOBS = {

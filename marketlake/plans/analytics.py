@@ -32,9 +32,14 @@ TOP_K = 10
 POLL_INTERVAL_MINUTES = 5
 
 
+def newest_day(wh: Warehouse) -> Column:
+    """The newest day with facts. Read from the fact table's partitions, it spares scans all other days."""
+    return wh.crypto_prices.agg(F.max("snapshot_date")).scalar()
+
+
 def newest_minute(wh: Warehouse) -> Column:
     """The newest minute of the whole market: the largest ``time_key`` over all facts."""
-    return wh.crypto_prices.agg(F.max("time_key")).scalar()
+    return wh.crypto_prices.where(F.col("snapshot_date") == newest_day(wh)).agg(F.max("time_key")).scalar()
 
 
 def latest_per_coin(wh: Warehouse) -> DataFrame:
@@ -57,6 +62,13 @@ def star(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
     return _with_time(_with_coin(facts, wh), wh)
 
 
+def facts_of(wh: Warehouse, coin_id: str | None) -> DataFrame:
+    """Facts of one asset, its id matched exactly, or all facts without an id."""
+    if coin_id is None:
+        return wh.crypto_prices
+    return wh.crypto_prices.join(wh.coins.where(F.col("coin_id") == F.lit(coin_id)).select("coin_key"), "coin_key", "left_semi")
+
+
 def _latest_rows(wh: Warehouse) -> DataFrame:
     rows = star(wh, latest_per_coin(wh))
     return rows.select(
@@ -77,7 +89,7 @@ def latest_prices(wh: Warehouse) -> DataFrame:
 
 def latest_snapshot(wh: Warehouse) -> DataFrame:
     """Facts of the newest minute of the whole market."""
-    return wh.crypto_prices.where(F.col("time_key") == newest_minute(wh))
+    return wh.crypto_prices.where((F.col("snapshot_date") == newest_day(wh)) & (F.col("time_key") == newest_minute(wh)))
 
 
 def latest_snapshot_rows(wh: Warehouse) -> DataFrame:
@@ -184,7 +196,7 @@ def top_by_cap(wh: Warehouse, k: int = TOP_K) -> DataFrame:
 
 def _bucket_average(wh: Warehouse, bucket: Column, bucket_name: str, with_points: bool) -> DataFrame:
     facts = _with_time(wh.crypto_prices.select("coin_key", "time_key", "price_usd"), wh)
-    aggs = [F.avg("price_usd").cast("double").alias("avg_price_usd")]
+    aggs = [F.avg(F.col("price_usd").cast("double")).alias("avg_price_usd")]
     if with_points:
         aggs.append(F.count(F.lit(1)).alias("points"))
     per_bucket = facts.groupBy("coin_key", bucket.alias(bucket_name)).agg(*aggs)
@@ -297,13 +309,14 @@ def coin_directory(wh: Warehouse) -> DataFrame:
     )
 
 
-def coin_summary(wh: Warehouse) -> DataFrame:
+def coin_summary(wh: Warehouse, coin_id: str | None = None) -> DataFrame:
     """Per asset: price, 24h change and cap of its last history row, and its number of history rows.
 
     The last row is the one with the newest poll time, then the highest
-    ``price_id``; its values are taken as they are, NULLs included.
+    ``price_id``; its values are taken as they are, NULLs included. With
+    ``coin_id`` only that asset is summed up; an unknown id gives no row.
     """
-    history = _with_time(wh.crypto_prices, wh)
+    history = _with_time(facts_of(wh, coin_id), wh)
     per_coin = history.groupBy("coin_key").agg(
         F.max(
             F.struct("timestamp", "price_id", "price_usd", "price_change_pct_24h", "market_cap")

@@ -35,7 +35,7 @@ from marketlake.functions.validation import is_valid
 from marketlake.operators import snapshots
 from marketlake.operators.keys import asset_bucket, assign_sequence, largest_coin_key, stored_max
 from marketlake.schemas import INSERTED_FACT_COLUMNS
-from marketlake.session import fresh_work_dir
+from marketlake.session import configure, fresh_work_dir
 from marketlake.sources.tables import path_exists, remove_staged, stage
 from marketlake.sources.warehouse import Warehouse, append_table, create_warehouse, read_warehouse
 
@@ -56,6 +56,7 @@ class LoadResult:
     new_facts: int
     invalid_rows: int
     inserted_facts: DataFrame
+    days: list
 
     def counts(self) -> dict[str, int]:
         return {
@@ -65,6 +66,13 @@ class LoadResult:
             "invalid_rows": self.invalid_rows,
         }
 
+    def report(self) -> str:
+        """The counts as a line for a person to read."""
+        return (
+            f"Inserted {self.new_coins} new coins, {self.new_minutes} new time intervals and "
+            f"{self.new_facts} new price records; set aside {self.invalid_rows} invalid rows"
+        )
+
 
 def invalid_count() -> Column:
     """Aggregate: landed rows that fail validation, each repeat counted."""
@@ -141,6 +149,7 @@ def price_rows(new_facts: DataFrame, wh: Warehouse, start: Column | int | None =
 
 
 KEY_MARKS = "_key_marks"
+MARKS_SCHEMA = "table_name string, reserved_through long"
 
 
 def _marks_path(location: str) -> str:
@@ -150,15 +159,16 @@ def _marks_path(location: str) -> str:
 def reserved_keys(spark: SparkSession, location: str) -> dict[str, int]:
     """The key high-water marks of a warehouse: every key ever handed out lies at or below them.
 
-    Kept in a two-row table beside the warehouse so a load never scans a whole
-    fact table for its largest key. Without marks (a new warehouse, one written
-    by other means, or marks lost in a failed rewrite) the largest keys in use
+    Kept in a small table beside the warehouse, two rows per load, so a load never
+    scans a whole fact table for its largest key. Without marks (a new warehouse,
+    one written by other means, or a first write cut short) the largest keys in use
     are read from the tables once, which is always safe.
     """
     marks = {}
     if path_exists(spark, _marks_path(location)):
-        rows = spark.read.parquet(_marks_path(location)).collect()
-        marks = {r["table_name"]: int(r["reserved_through"]) for r in rows}
+        stored = spark.read.schema(MARKS_SCHEMA).parquet(_marks_path(location))
+        rows = stored.groupBy("table_name").agg(F.max("reserved_through").alias("mark")).collect()
+        marks = {r["table_name"]: int(r["mark"]) for r in rows}
     if "coins" not in marks or "crypto_prices" not in marks:
         wh = read_warehouse(spark, location)
         facts = wh.crypto_prices.agg(F.max("coin_key"), F.max("price_id")).first()
@@ -172,22 +182,23 @@ def reserve_keys(spark: SparkSession, location: str, marks: dict[str, int]) -> N
 
     Reserving first keeps keys unique even if a write that follows dies
     half-way: its partial rows hold keys at or below the new marks, and the
-    next load starts above them. Unused reserved keys become gaps.
+    next load starts above them. Unused reserved keys become gaps. Marks are
+    appended, never replaced, so a write cut short leaves the earlier ones.
     """
-    frame = spark.createDataFrame(sorted(marks.items()), "table_name string, reserved_through long")
-    frame.coalesce(1).write.mode("overwrite").parquet(_marks_path(location))
+    frame = spark.createDataFrame(sorted(marks.items()), MARKS_SCHEMA)
+    frame.coalesce(1).write.mode("append").parquet(_marks_path(location))
 
 
 # Copies of one invalid row are restored in chunks of this many rows.
 REPEAT_CHUNK = 4096
 
 
-def _set_aside(staged: DataFrame, most_copies: int) -> DataFrame | None:
+def _set_aside(staged: DataFrame) -> DataFrame | None:
     """Invalid landed rows kept in the staged candidates, one row per landed row again.
 
-    Copies are restored in fixed-size chunks, spread over tasks first when
-    some row has more copies than one chunk, so even a row landed millions of
-    times never becomes one huge array or one overloaded task.
+    Copies are restored in fixed-size chunks that are spread over tasks first, so
+    even a row landed millions of times never becomes one huge array or one
+    overloaded task.
     """
     if "invalid" not in staged.columns:
         return None
@@ -195,9 +206,7 @@ def _set_aside(staged: DataFrame, most_copies: int) -> DataFrame | None:
     last_chunk = F.floor((F.col("rows") - 1) / REPEAT_CHUNK).cast("long")
     chunks = groups.select("invalid", "rows", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("chunk"))
     size = F.least(F.lit(REPEAT_CHUNK).cast("long"), F.col("rows") - F.col("chunk") * REPEAT_CHUNK)
-    if most_copies > REPEAT_CHUNK:
-        chunks = chunks.hint("rebalance")
-    copies = chunks.select("invalid", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_n"))
+    copies = chunks.hint("rebalance").select("invalid", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_n"))
     return copies.select("invalid.*")
 
 
@@ -243,6 +252,7 @@ def load_typed(
     the insert counts and the inserted facts (with ``coin_id``). The staged
     table is removed when the load ends, also when it fails.
     """
+    configure(spark)
     work = fresh_work_dir(spark, "load")
     try:
         return _load_staged(spark, typed, location, work, loaded_at, first_by_landing, before_write)
@@ -260,7 +270,6 @@ def _load_staged(spark, typed, location, work, loaded_at, first_by_landing, befo
     )
     summary = staged.agg(
         F.sum(F.when(F.col("id").isNull(), F.col("rows"))).alias("invalid_rows"),
-        F.max(F.when(F.col("id").isNull(), F.col("rows"))).alias("most_copies"),
         F.count(F.col("id")).alias("candidates"),
         F.count_distinct(F.col("id")).alias("assets"),
         F.collect_set(F.when(F.col("id").isNotNull(), F.to_date("collected_at"))).alias("days"),
@@ -269,7 +278,7 @@ def _load_staged(spark, typed, location, work, loaded_at, first_by_landing, befo
     days = list(summary["days"])
     candidates = staged.where(F.col("id").isNotNull())
     if before_write is not None:
-        before_write(invalid_rows, _set_aside(staged, int(summary["most_copies"] or 0)))
+        before_write(invalid_rows, _set_aside(staged))
 
     marks = reserved_keys(spark, location)
     reserve_keys(
@@ -280,12 +289,8 @@ def _load_staged(spark, typed, location, work, loaded_at, first_by_landing, befo
             "crypto_prices": marks["crypto_prices"] + int(summary["candidates"]),
         },
     )
-    new_coins, _, _ = _append_observed(
-        coin_delta(candidates, read_warehouse(spark, location), loaded_at, start=marks["coins"]),
-        location,
-        "coins",
-        "coin_key",
-    )
+    coins = coin_delta(candidates, read_warehouse(spark, location), loaded_at, start=marks["coins"])
+    new_coins = 0 if coins.isEmpty() else _append_observed(coins, location, "coins", "coin_key")[0]
     minutes = minute_delta(candidates, read_warehouse(spark, location))
     new_minutes = minutes.count()
     if new_minutes:
@@ -309,12 +314,20 @@ def _load_staged(spark, typed, location, work, loaded_at, first_by_landing, befo
         "Inserted %d new coins, %d new time intervals, %d new price records into %s",
         new_coins, new_minutes, new_facts, location,
     )
-    return LoadResult(new_coins, new_minutes, new_facts, invalid_rows, inserted)
+    return LoadResult(new_coins, new_minutes, new_facts, invalid_rows, inserted, days)
 
 
 def quarantine_rows(invalid: DataFrame, quarantine_location: str) -> None:
-    """Append invalid rows, with their reasons and the time they were set aside, apart from the warehouse."""
-    invalid.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(quarantine_location)
+    """Append invalid rows, with their reasons and the time they were set aside, apart from the warehouse.
+
+    Rows of a stream's batch (with ``batch_id``) replace what the same batch set
+    aside before, so a replayed batch leaves them once.
+    """
+    writer = invalid.withColumn("quarantined_at", F.current_timestamp()).write
+    if "batch_id" in invalid.columns:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_location)
+    else:
+        writer.mode("append").parquet(quarantine_location)
 
 
 def load_snapshots(
@@ -336,6 +349,7 @@ def load_snapshots(
     """
     if on_invalid not in (FAIL, QUARANTINE):
         raise ValueError(f"on_invalid must be {FAIL!r} or {QUARANTINE!r}")
+    configure(spark)
 
     def check_validation(invalid_rows: int, set_aside: DataFrame | None) -> None:
         if invalid_rows and on_invalid == FAIL:
@@ -359,7 +373,6 @@ def main(argv: list[str] | None = None) -> None:
     """Load a folder of landed snapshot CSV files into a warehouse and print the counts."""
     import argparse
 
-    from marketlake.session import configure
     from marketlake.sources.landing import read_landing_csv
 
     parser = argparse.ArgumentParser(description="Insert-only load of landed snapshot CSV files into the warehouse.")
@@ -370,15 +383,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = configure(SparkSession.builder.getOrCreate())
     result = load_snapshots(
         spark,
-        read_landing_csv(spark, args.landing_dir),
+        read_landing_csv(spark, args.landing_dir, keep_short_lines=args.quarantine),
         args.warehouse_dir,
         on_invalid=QUARANTINE if args.quarantine else FAIL,
     )
-    print(f"Inserted {result.new_coins} new coins")
-    print(f"Inserted {result.new_minutes} new time intervals")
-    print(f"Inserted {result.new_facts} new price records")
-    if result.invalid_rows:
-        print(f"Set aside {result.invalid_rows} invalid rows")
+    print(result.report())
 
 
 if __name__ == "__main__":

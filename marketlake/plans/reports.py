@@ -34,9 +34,9 @@ def movers_report(wh: Warehouse, k: int = analytics.TOP_K) -> DataFrame:
     return gainers.unionByName(losers)
 
 
-def history_report(wh: Warehouse) -> DataFrame:
-    """Every stored fact with asset and poll time, formatted for display, by asset and time."""
-    rows = analytics.star(wh)
+def history_report(wh: Warehouse, coin_id: str | None = None) -> DataFrame:
+    """Every stored fact (of one asset, if given) with asset and poll time, formatted for display, by asset and time."""
+    rows = analytics.star(wh, analytics.facts_of(wh, coin_id))
     return rows.select(
         "coin_id",
         "name",
@@ -63,9 +63,9 @@ def rankings_report(wh: Warehouse) -> DataFrame:
     ).orderBy("Rank")
 
 
-def summary_report(wh: Warehouse) -> DataFrame:
+def summary_report(wh: Warehouse, coin_id: str | None = None) -> DataFrame:
     """Per-asset summary cards: current price, 24h change, cap and number of data points."""
-    summary = analytics.coin_summary(wh)
+    summary = analytics.coin_summary(wh, coin_id)
     return summary.select(
         "coin_id",
         "name",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.parsing import POLL_TIME_FORMAT
 from marketlake.schemas import LANDED_SCHEMA, SNAPSHOT_CSV_COLUMNS, TYPED_SCHEMA
-from marketlake.sources.tables import spread_small_input, table_path
+from marketlake.sources.tables import table_path
 
 # CSV dialect of landed files: header line, RFC 4180 quoting (a quote inside a
 # quoted field is doubled), values kept exactly as written.
@@ -32,10 +32,10 @@ PROVIDER_TIME_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 def read_landed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of landed rows (``market_snapshots``): CSV text plus file metadata."""
-    return spread_small_input(spark.read.schema(LANDED_SCHEMA).parquet(table_path(data_dir, "market_snapshots")))
+    return spark.read.schema(LANDED_SCHEMA).parquet(table_path(data_dir, "market_snapshots"))
 
 
-def read_landing_csv(spark: SparkSession, landing_dir: str, typed: bool = False, infer: bool = False) -> DataFrame:
+def read_landing_csv(spark: SparkSession, landing_dir: str, typed: bool = False, infer: bool = False, keep_short_lines: bool = False) -> DataFrame:
     """Read every snapshot CSV below a landing folder.
 
     Columns are checked against the header (``enforceSchema`` off), so a file
@@ -46,6 +46,8 @@ def read_landing_csv(spark: SparkSession, landing_dir: str, typed: bool = False,
     types (for reading back files this library wrote). ``infer=True`` lets
     Spark infer the column types from the data instead, for a quick look at
     unfamiliar files; it costs an extra pass and may turn junk into NULL.
+    A line with missing fields stops the read, unless ``keep_short_lines``
+    keeps it with NULLs, for a load that sets invalid rows aside.
     """
     if infer:
         return (
@@ -58,7 +60,7 @@ def read_landing_csv(spark: SparkSession, landing_dir: str, typed: bool = False,
     reader = (
         spark.read.options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE" if keep_short_lines else "FAILFAST")
         .option("recursiveFileLookup", "false")
         .option("pathGlobFilter", "*.csv")
     )

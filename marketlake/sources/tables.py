@@ -8,24 +8,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df):
-    """Spread an input with fewer partitions than the cluster has cores over all cores.
-
-    A small table stored as one row group is read by a single task; the
-    text parsing that follows would then run on one core. Large inputs,
-    which already split into more partitions than cores, pass unchanged, so
-    this never adds a shuffle at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stage(df, folder: str):
     """Write ``df`` as a Parquet table to ``folder`` and return it read back.
 

@@ -34,7 +34,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing_dir
     Rewriting a minute's file is idempotent, so replaying a batch after a
     failure lands the same files again.
     """
-    configure(spark)
+    spark = configure(batch.sparkSession)
     work = fresh_work_dir(spark, "payload-batch")
     batch = stage(batch, work)
     broken = unparseable_replies(batch)
@@ -52,7 +52,7 @@ def start_landing_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start writing landed files from a stream of saved replies (default trigger: every five minutes)."""
-    spark = payloads.sparkSession
+    spark = configure(payloads.sparkSession)
 
     def body(batch: DataFrame, batch_id: int) -> None:
         land_batch(spark, batch, batch_id, landing_dir, quarantine_dir)

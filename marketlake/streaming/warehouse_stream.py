@@ -20,6 +20,8 @@ hour is ever closed).
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,11 +88,11 @@ def committed_watermark(spark: SparkSession, location: str) -> int | None:
 def _hourly_rows(facts: DataFrame, times: DataFrame) -> DataFrame:
     joined = facts.select("coin_key", "time_key", "price_usd").join(times.select("time_key", "timestamp"), "time_key")
     return joined.groupBy("coin_key", F.date_trunc("hour", "timestamp").alias("hour")).agg(
-        F.sum("price_usd").alias("price_sum"), F.count(F.lit(1)).alias("points")
+        F.sum(F.col("price_usd").cast("double")).alias("price_sum"), F.count(F.lit(1)).alias("points")
     ).withColumn("day", F.to_date("hour"))
 
 
-def refresh_derived(spark: SparkSession, location: str) -> int:
+def refresh_derived(spark: SparkSession, location: str, days: list | None = None) -> int:
     """Bring the derived tables up to date with every fact not folded in yet.
 
     Facts newer than the committed watermark (``price_id`` grows with load
@@ -99,25 +101,21 @@ def refresh_derived(spark: SparkSession, location: str) -> int:
     of those days (dynamic partition overwrite; other days stay untouched).
     The watermark is committed last, so a refresh cut short is simply redone:
     a version folder without a commit is ignored and recomputing a day is
-    idempotent. Versions this process wrote are removed once two newer ones
-    are committed; the commit log grows by one tiny row per refresh. Returns
-    the number of facts folded in.
+    idempotent. ``days`` names further days whose hours may have changed, as
+    when a minute row arrives for a fact stored before. Older versions stay, so
+    frames read from them keep working; whoever runs the warehouse decides how
+    long to keep them. Returns the number of facts folded in.
     """
     wh = read_warehouse(spark, location)
     mark = committed_watermark(spark, location)
     work = fresh_work_dir(spark, "derived-refresh")
     try:
-        return _refresh(spark, location, wh, mark, work)
+        return _refresh(spark, location, wh, mark, work, days or [])
     finally:
         remove_staged(spark, work)
 
 
-# Version folders of the newest-facts table written by this process, per warehouse, oldest first.
-_WRITTEN_VERSIONS: dict[str, list[str]] = {}
-KEEP_VERSIONS = 2
-
-
-def _refresh(spark: SparkSession, location: str, wh, mark: int | None, work: str) -> int:
+def _refresh(spark: SparkSession, location: str, wh, mark: int | None, work: str, touched: list) -> int:
     if mark is None:
         # First refresh: aggregate straight from the whole table, nothing staged.
         new = wh.crypto_prices
@@ -125,22 +123,22 @@ def _refresh(spark: SparkSession, location: str, wh, mark: int | None, work: str
         # Later refreshes: only the facts loaded since, a small table.
         new = stage(wh.crypto_prices.where(F.col("price_id") > mark), work)
     summary = new.agg(F.max("price_id"), F.count(F.lit(1))).first()
-    if summary[0] is None:
+    if summary[0] is None and (mark is None or not touched):
         return 0
-    top, folded = int(summary[0]), int(summary[1])
+    top, folded = int(summary[0] or mark), int(summary[1])
 
     latest_root = _table(location, LATEST_TABLE)
     base = new if mark is None else spark.read.parquet(f"{latest_root}/v={mark}").unionByName(new)
     newest = base.groupBy("coin_key").agg(F.max("time_key").alias("time_key"))
     latest = base.join(newest, ["coin_key", "time_key"], "left_semi").dropDuplicates(["price_id"])
-    version_path = f"{latest_root}/v={top}"
-    latest.write.mode("overwrite").parquet(version_path)
+    if folded:
+        latest.write.mode("overwrite").parquet(f"{latest_root}/v={top}")
 
     hourly_path = _table(location, HOURLY_TABLE)
     if mark is None:
         rows = _hourly_rows(wh.crypto_prices, wh.time_intervals)
     else:
-        days = [r[0] for r in new.select("snapshot_date").distinct().collect()]
+        days = sorted({r[0] for r in new.select("snapshot_date").distinct().collect()} | set(touched))
         facts = wh.crypto_prices.where(F.col("snapshot_date").isin(days))
         rows = _hourly_rows(facts, wh.time_intervals)
     (
@@ -153,10 +151,6 @@ def _refresh(spark: SparkSession, location: str, wh, mark: int | None, work: str
     spark.createDataFrame([(top, folded)], "watermark long, folded long").withColumn(
         "committed_at", F.current_timestamp()
     ).write.mode("append").parquet(_table(location, COMMITS_TABLE))
-    written = _WRITTEN_VERSIONS.setdefault(latest_root, [])
-    written.append(version_path)
-    while len(written) > KEEP_VERSIONS:
-        remove_staged(spark, written.pop(0))
     return folded
 
 
@@ -183,14 +177,15 @@ def load_batch(
     derived: bool = True,
 ) -> dict[str, int]:
     """Load one micro-batch of landed rows (the body of the stream's ``foreachBatch``)."""
-    configure(spark)
-    target = quarantine_location or f"{location.rstrip('/')}/quarantine"
+    # A batch belongs to the stream's own session, whose time zone decides how its text is read.
+    spark = configure(batch.sparkSession)
+    target = quarantine_location or f"{location.rstrip('/')}/stream_quarantine"
     batch = batch.withColumn("batch_id", F.lit(batch_id))
     result = load_snapshots(
         spark, batch, location, on_invalid=on_invalid, quarantine_location=target, first_by_landing=True
     )
     if derived:
-        refresh_derived(spark, location)
+        refresh_derived(spark, location, result.days)
     return result.counts()
 
 
@@ -209,10 +204,13 @@ def start_warehouse_stream(
     minutes, the collectors' poll interval; ``{"availableNow": True}`` for a
     catch-up run that stops when the landed files are consumed).
     """
-    spark = landed.sparkSession
+    spark = configure(landed.sparkSession)
+    # Batches are numbered per checkpoint, so each checkpoint has a quarantine of its own.
+    base = quarantine_location or f"{location.rstrip('/')}/stream_quarantine"
+    quarantine = f"{base}/stream={sha256(checkpoint_dir.encode()).hexdigest()[:16]}"
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        load_batch(spark, batch, batch_id, location, on_invalid, quarantine_location, derived)
+        load_batch(spark, batch, batch_id, location, on_invalid, quarantine, derived)
 
     writer = landed.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(**(trigger or {"processingTime": "5 minutes"}))
@@ -241,7 +239,7 @@ def streamed_hourly_average(spark: SparkSession, location: str) -> DataFrame:
     """Hourly average prices served from the stream's hourly sums and counts."""
     wh = read_warehouse(spark, location)
     hourly = read_hourly(spark, location)
-    avg = (F.col("price_sum").cast("double") / F.col("points")).alias("avg_price_usd")
+    avg = (F.col("price_sum") / F.col("points")).alias("avg_price_usd")
     return (
         hourly.join(wh.coins.select("coin_key", "coin_id", "name", "symbol"), "coin_key")
         .select("coin_id", "name", "symbol", "hour", avg)
