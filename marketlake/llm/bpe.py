@@ -93,13 +93,19 @@ class Bpe:
         if len(parts) > 100:
             return self._merge_long(parts)
         rank = self.ranks.get
-        while len(parts) > 1:
-            ranks = [rank(pair, NO_RANK) for pair in zip(parts, parts[1:])]
+        ranks = [rank(pair, NO_RANK) for pair in zip(parts, parts[1:])]
+        while ranks:
             lowest = min(ranks)
             if lowest == NO_RANK:
                 break
             at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            # Only the pairs on both sides of the merged part are new.
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank((parts[at - 1], parts[at]), NO_RANK)
+            if at < len(ranks):
+                ranks[at] = rank((parts[at], parts[at + 1]), NO_RANK)
         return [self.ids[p] for p in parts]
 
     def _merge_long(self, parts: list[str | None]) -> list[int]:
