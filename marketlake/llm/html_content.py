@@ -6,7 +6,8 @@ paragraphs of an article share a path that menus and captions don't. The path
 ratios are smoothed over neighbouring blocks, fused to one score, and a
 threshold selects the content paths; other blocks of the same container, like
 headings, come with them. Elements that say what they are (menus, footers,
-forms, adverts, comments and so on) never take part.
+forms, adverts, comments and so on) take no part. A form or a class name can
+also wrap the whole article, so these only count where the article is elsewhere.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag of these ends an open element of the same group.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 
-ASIDE_TAGS = frozenset("head nav footer aside form menu dialog button select svg object audio video canvas fieldset".split())
-ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
+ASIDE_TAGS = frozenset("head nav footer aside menu dialog button select svg object audio video canvas".split())
+ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split())
 # Words in a class or id that mark an element as something beside the article.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|adbox|adsbygoogle|banner|sponsor(?:ed)?|promo(?:tion)?|side-?bar|menu|nav|navbar|navigation|bread-?crumbs?|"
@@ -44,43 +45,102 @@ ASIDE_NAMES = re.compile(
     r"login|share|sharing|social|related|recommended|recommendations|comments?|disqus|respond|replies|widget|search|pagination|pager|copyright|toolbar|skip-link)(?:$|[\s_-])",
     re.I,
 )
+REPLY_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies)(?:$|[\s_-])", re.I)
+
+# How an element is marked: never content, or only if it doesn't wrap the article.
+ALWAYS, REPLIES, UNLESS_WRAPPER = 1, 2, 3
+# A wrapper holds more than this share of the page's unlinked text, or an article of at least this share of the longest one.
+# Replies are often longer than what they reply to.
+WRAPPER_SHARES = {REPLIES: (0.9, 1.0), UNLESS_WRAPPER: (0.5, 0.25)}
+
+
+class _Element:
+    __slots__ = ("tag", "step", "parent", "mark", "beside", "inline", "article", "main", "size", "longest", "holds_main")
+
+    def __init__(self, tag: str, step: str, parent: _Element | None, mark: int) -> None:
+        self.tag, self.step, self.parent, self.mark = tag, step, parent, mark
+        self.beside = mark == ALWAYS or parent is not None and parent.beside
+        # In a marked element that is no block, so that closing tags must be matched with all opening ones.
+        self.inline = bool(mark and not step) or parent is not None and parent.inline
+        # The outermost article and the main element around the text.
+        self.article: _Element | None = parent and parent.article or (self if tag == "article" else None)
+        self.main: _Element | None = parent and parent.main or (self if tag == "main" else None)
+        self.size = self.longest = 0
+        self.holds_main = tag == "main"
 
 
 class _Block:
-    __slots__ = ("path", "text", "linked", "article")
+    __slots__ = ("path", "text", "linked", "element")
+
+    def __init__(self, path: tuple[str, ...], text: str, linked: int, element: _Element | None) -> None:
+        self.path, self.text, self.linked, self.element = path, text, min(linked, len(text)), element
 
-    def __init__(self, path: tuple[str, ...], text: str, linked: int, article: bool) -> None:
-        self.path, self.text, self.linked, self.article = path, text, linked, article
+    @property
+    def article(self) -> bool:
+        return self.element is not None and bool(self.element.article or self.element.main)
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+def _mark(tag: str, attributes: str, parent: _Element | None) -> int:
+    """How the element says that it is something beside the article; 0 if it doesn't."""
+    in_article = parent is not None and bool(parent.article or parent.main)
     if tag in ASIDE_TAGS or tag == "header" and not in_article:
-        return True
+        return ALWAYS
+    mark = UNLESS_WRAPPER if tag in ("form", "fieldset") else 0
     if not attributes or tag in ("html", "body"):
-        return False
+        return mark
+    # The class of an article often holds its topics. An article inside another one is a comment or a teaser.
+    named = tag != "main" and (tag != "article" or parent is not None and parent.article is not None)
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id") and ASIDE_NAMES.search(value):
-            return True
         if name == "role" and value.lower() in ASIDE_ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return ALWAYS
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return True
-    return False
+            return ALWAYS
+        if named and name in ("class", "id") and ASIDE_NAMES.search(value):
+            mark = REPLIES if mark == REPLIES or REPLY_NAMES.search(value) else UNLESS_WRAPPER
+        elif name == "role" and value.lower() == "form":
+            mark = mark or UNLESS_WRAPPER
+    return mark
+
+
+def _without_marked(blocks: list[_Block], elements: list[_Element]) -> list[_Block]:
+    """Drop the blocks in marked elements that don't wrap the article. ``elements`` has parents before their children."""
+    if not any(e.mark in WRAPPER_SHARES for e in elements):
+        return blocks
+    total = longest = 0
+    for b in blocks:
+        total += len(b.text) - b.linked
+        if b.element:
+            b.element.size += len(b.text) - b.linked
+    for e in reversed(elements):
+        if e.tag == "article":
+            e.longest = e.size
+            longest = max(longest, e.size)
+        if e.parent:
+            e.parent.size += e.size
+            e.parent.longest = max(e.parent.longest, e.longest)
+            e.parent.holds_main |= e.holds_main
+    for e in elements:
+        if e.mark in WRAPPER_SHARES and not e.holds_main:
+            of_text, of_article = WRAPPER_SHARES[e.mark]
+            e.beside |= e.size <= of_text * total and not 0 < of_article * longest <= e.longest
+        e.beside |= e.parent is not None and e.parent.beside
+    return [b for b in blocks if not (b.element and b.element.beside)]
 
 
 def text_blocks(page: str) -> list[_Block]:
     """Text blocks of a page in order, without those in elements beside the article. Bad nesting is mended as browsers do, roughly."""
     found: list[_Block] = []
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, step of the path, beside the article, in an article
+    elements: list[_Element] = []
+    stack: list[_Element] = []
     parts: list[str] = []
     linked = links = at = 0
 
     def close_block() -> None:
         nonlocal parts, linked
         text = " ".join(unescape("".join(parts)).split())
-        if text and not (stack and stack[-1][2]):
-            found.append(_Block(tuple(s[1] for s in stack if s[1]), text, linked, bool(stack) and stack[-1][3]))
+        if text and not (stack and stack[-1].beside):
+            found.append(_Block(tuple(e.step for e in stack if e.step), text, linked, stack[-1] if stack else None))
         parts, linked = [], 0
 
     def add(text: str) -> None:
@@ -112,30 +172,31 @@ def text_blocks(page: str) -> list[_Block]:
             continue
         block = tag in BLOCKS
         if closing:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
             if depth is not None:
-                if any(s[0] in BLOCKS or s[2] for s in stack[depth:]):
+                if any(e.step or e.mark for e in stack[depth:]):
                     close_block()
                 del stack[depth:]
             continue
-        beside, in_article = (stack[-1][2], stack[-1][3]) if stack else (False, False)
-        aside = not beside and _is_aside(tag, attributes, in_article)
-        if block or aside:
-            close_block()
         if block:
-            ends = {"p"} | HEADINGS if tag in HEADINGS else {"p"} | SIBLINGS.get(tag, set())
+            close_block()
+            # A missing </head> must not hide the page.
+            ends = {"p", "head"} | (HEADINGS if tag in HEADINGS else SIBLINGS.get(tag, set()))
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in ends:
+                if stack[i].tag in ends:
                     del stack[i:]
-                    beside, in_article = (stack[-1][2], stack[-1][3]) if stack else (False, False)
-                    aside = not beside and _is_aside(tag, attributes, in_article)
                     break
-                if stack[i][0] in BLOCKS:
+                if stack[i].step:
                     break
-        if block or aside or beside:
-            stack.append((tag, tag if block else "", beside or aside, in_article or tag in ("article", "main")))
+        parent = stack[-1] if stack else None
+        mark = 0 if parent and parent.beside else _mark(tag, attributes, parent)
+        if mark and not block:
+            close_block()
+        if block or mark or parent and parent.inline:
+            stack.append(_Element(tag, tag if block else "", parent, mark))
+            elements.append(stack[-1])
     close_block()
-    return found
+    return _without_marked(found, elements)
 
 
 def main_text(page: str) -> str:
@@ -148,7 +209,7 @@ def main_text(page: str) -> str:
     totals: dict[tuple[str, ...], list[float]] = {}
     for b in blocks:
         own = totals.setdefault(b.path, [0, 0, 0, 0])
-        for i, value in enumerate((1, len(b.text), len(_PUNCTUATION.findall(b.text)), min(b.linked, len(b.text)))):
+        for i, value in enumerate((1, len(b.text), len(_PUNCTUATION.findall(b.text)), b.linked)):
             own[i] += value
     # Text and punctuation per node of the path, without what is linked.
     ratio = {path: (log1p((size - linked) / n) * (1 + log1p(marks / n))) * (1 - linked / size) for path, (n, size, marks, linked) in totals.items()}

@@ -135,6 +135,25 @@ def test_main_text(spark):
     assert [r.text for r in extract_main_text(pages).orderBy("page_id").collect()] == [want, "", "", "just text", "cut", "deep"]
 
 
+STORY = "".join(f"<p>Part {i} of the story, told at length, with commas, and a calm end. It goes on for a while, as stories do.</p>" for i in range(6))
+STORY_TEXT = STORY[3:-4].replace("</p><p>", "\n\n")
+REPLIES = '<div id="comments"><ol>' + '<li><article class="comment-body"><p>I liked this, mostly. Thanks, and more of it.</p></article></li>' * 30 + "</ol></div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<form id="aspnetForm"><div>{STORY}</div></form><footer>Us, 2020.</footer>',
+        f'<div class="content-sidebar-wrap"><main>{STORY}</main></div><div class="sidebar"><p>{"Long, dull notes. " * 90}</p></div>',
+        f'<article class="post category-social">{STORY}</article>{REPLIES}',
+        f'<div class="search-page"><span class="share">Share, <span>please</span>.</span>{STORY}</div>',
+        f"<html><head><title>T</title><body><div>{STORY}</div></body></html>",
+    ],
+)
+def test_main_text_in_wrappers_named_like_menus(page):
+    assert main_text(page) == STORY_TEXT
+
+
 def test_warc_records(spark):
     rows = [(1, "http://a.example/d/", PAGE), (2, None, None)]
     responses = responses_from_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
