@@ -52,10 +52,12 @@ ALWAYS, REPLIES, UNLESS_WRAPPER = 1, 2, 3
 # A wrapper holds more than this share of the page's unlinked text, or an article of at least this share of the longest one.
 # Replies are often longer than what they reply to.
 WRAPPER_SHARES = {REPLIES: (0.9, 1.0), UNLESS_WRAPPER: (0.5, 0.25)}
+# An article with less than this share of the story is a card.
+CARD_SHARE = 0.25
 
 
 class _Element:
-    __slots__ = ("tag", "step", "parent", "mark", "beside", "inline", "article", "main", "size", "longest", "holds_main")
+    __slots__ = ("tag", "step", "parent", "mark", "beside", "inline", "article", "main", "size", "longest", "articles", "mains")
 
     def __init__(self, tag: str, step: str, parent: _Element | None, mark: int) -> None:
         self.tag, self.step, self.parent, self.mark = tag, step, parent, mark
@@ -65,8 +67,8 @@ class _Element:
         # The outermost article and the main element around the text.
         self.article: _Element | None = parent and parent.article or (self if tag == "article" else None)
         self.main: _Element | None = parent and parent.main or (self if tag == "main" else None)
-        self.size = self.longest = 0
-        self.holds_main = tag == "main"
+        # Unlinked text, the longest article's text, and the articles and main elements with text.
+        self.size = self.longest = self.articles = self.mains = 0
 
 
 class _Block:
@@ -107,23 +109,28 @@ def _without_marked(blocks: list[_Block], elements: list[_Element]) -> list[_Blo
     """Drop the blocks in marked elements that don't wrap the article. ``elements`` has parents before their children."""
     if not any(e.mark in WRAPPER_SHARES for e in elements):
         return blocks
-    total = longest = 0
+    page = _Element("", "", None, 0)
     for b in blocks:
-        total += len(b.text) - b.linked
-        if b.element:
-            b.element.size += len(b.text) - b.linked
+        (b.element or page).size += len(b.text) - b.linked
     for e in reversed(elements):
         if e.tag == "article":
             e.longest = e.size
-            longest = max(longest, e.size)
-        if e.parent:
-            e.parent.size += e.size
-            e.parent.longest = max(e.parent.longest, e.longest)
-            e.parent.holds_main |= e.holds_main
+            e.articles += e.size > 0
+        elif e.tag == "main":
+            e.mains += e.size > 0
+        around = e.parent or page
+        around.size += e.size
+        around.longest = max(around.longest, e.longest)
+        around.articles += e.articles
+        around.mains += e.mains
     for e in elements:
-        if e.mark in WRAPPER_SHARES and not e.holds_main:
+        if e.mark in WRAPPER_SHARES and not e.mains:
             of_text, of_article = WRAPPER_SHARES[e.mark]
-            e.beside |= e.size <= of_text * total and not 0 < of_article * longest <= e.longest
+            has_article = 0 < of_article * page.longest <= e.longest
+            # A single article elsewhere is the page's own, however short; several may be mere cards.
+            others = page.articles - e.articles
+            only_cards = not page.mains and (not others or others > 1 and page.longest < CARD_SHARE * e.size)
+            e.beside |= not has_article and not (only_cards and e.size > of_text * page.size)
         e.beside |= e.parent is not None and e.parent.beside
     return [b for b in blocks if not (b.element and b.element.beside)]
 
@@ -199,13 +206,8 @@ def text_blocks(page: str) -> list[_Block]:
     return _without_marked(found, elements)
 
 
-def main_text(page: str) -> str:
-    """Content blocks of a page, joined by an empty line."""
-    blocks = text_blocks(page)
-    if any(b.article for b in blocks):
-        blocks = [b for b in blocks if b.article]
-    if not blocks:
-        return ""
+def _path_scores(blocks: list[_Block]) -> dict[tuple[str, ...], float]:
+    """Smoothed ratio of unlinked text and punctuation per path."""
     totals: dict[tuple[str, ...], list[float]] = {}
     for b in blocks:
         own = totals.setdefault(b.path, [0, 0, 0, 0])
@@ -218,11 +220,41 @@ def main_text(page: str) -> str:
     smooth: dict[tuple[str, ...], list[float]] = {}
     for i, b in enumerate(blocks):
         smooth.setdefault(b.path, []).append((padded[i] + 2 * padded[i + 1] + padded[i + 2]) / 4)
-    fused = {path: (ratio[path] * sum(values) / len(values)) ** 0.5 for path, values in smooth.items()}
-    threshold = max(fused.values()) / 2
-    content = {path for path, score in fused.items() if score >= threshold}
+    return {path: (ratio[path] * sum(values) / len(values)) ** 0.5 for path, values in smooth.items()}
+
+
+def _around_story(blocks: list[_Block]) -> list[_Block]:
+    """Restrict the blocks to article and main elements if the story is in one; if not, drop articles that are mere cards beside it."""
+    if len({b.article for b in blocks}) < 2:
+        return blocks
+    scores = _path_scores(blocks)
+    places = [b.element.article or b.element.main if b.article else b.path for b in blocks]
+    weights: dict[_Element | tuple[str, ...], float] = {}
+    for b, place in zip(blocks, places):
+        weights[place] = weights.get(place, 0) + (len(b.text) - b.linked) * scores[b.path]
+    story = max(weights, key=weights.get)
+    if isinstance(story, _Element):
+        return [b for b in blocks if b.article]
+    cards = {place for place, weight in weights.items() if isinstance(place, _Element) and weight < CARD_SHARE * weights[story]}
+    # A single short article may be what the page is about.
+    return [b for b, place in zip(blocks, places) if place not in cards] if len(cards) > 1 else blocks
+
+
+def main_text(page: str) -> str:
+    """Content blocks of a page, joined by an empty line."""
+    blocks = _around_story(text_blocks(page))
+    if not blocks:
+        return ""
+    scores = _path_scores(blocks)
+    threshold = max(scores.values()) / 2
+    content = {path for path, score in scores.items() if score >= threshold}
     containers = {path[:-1] for path in content}
-    for path, (_, size, _, linked) in totals.items():
+    totals: dict[tuple[str, ...], list[int]] = {}
+    for b in blocks:
+        own = totals.setdefault(b.path, [0, 0])
+        own[0] += len(b.text)
+        own[1] += b.linked
+    for path, (size, linked) in totals.items():
         if linked <= size / 2 and any(path[: len(c)] == c for c in containers):
             content.add(path)
     return "\n\n".join(b.text for b in blocks if b.path in content)

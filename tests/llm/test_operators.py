@@ -154,6 +154,14 @@ def test_main_text_in_wrappers_named_like_menus(page):
     assert main_text(page) == STORY_TEXT
 
 
+def test_main_text_beside_article_cards():
+    cards = '<section>' + '<article><h3>Other news</h3><p>A short teaser, for another story.</p></article>' * 8 + "</section>"
+    assert main_text(f"<div>{STORY}</div>{cards}") == STORY_TEXT
+    assert main_text(f'<div class="search-page">{STORY}</div>{cards}') == STORY_TEXT
+    assert main_text('<div class="ad">Buy this now, or later, or never, but do buy it.</div><article><p>Short, but ours.</p></article>') == "Short, but ours."
+    assert main_text(f"<p>We are a small paper, since 1900.</p><article>{STORY}</article>") == STORY_TEXT
+
+
 def test_warc_records(spark):
     rows = [(1, "http://a.example/d/", PAGE), (2, None, None)]
     responses = responses_from_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
