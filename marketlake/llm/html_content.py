@@ -4,8 +4,8 @@ A page is read as a list of text blocks, each with the path of block elements
 from the root to it. Text length and punctuation are summed per path, since the
 paragraphs of an article share a path that menus and captions don't. The path
 ratios are smoothed over neighbouring blocks, fused to one score, and a
-threshold selects the content paths; other blocks of the same container, like
-headings, come with them. Elements that say what they are (menus, footers,
+threshold selects the content paths. All other blocks of the article around them,
+like headings and lists of links, come with them. Elements that say what they are (menus, footers,
 forms, adverts, comments and so on) take no part. A form or a class name can
 also wrap the whole article, so these only count where the article is elsewhere.
 """
@@ -33,6 +33,7 @@ BLOCKS = frozenset(
     "head header li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_TAGS = HEADINGS | {"p", "pre", "blockquote", "li", "dt", "dd"}
 # An opening tag of these ends an open element of the same group.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 
@@ -54,6 +55,8 @@ ALWAYS, REPLIES, UNLESS_WRAPPER = 1, 2, 3
 WRAPPER_SHARES = {REPLIES: (0.9, 1.0), UNLESS_WRAPPER: (0.5, 0.25)}
 # An article with less than this share of the story is a card.
 CARD_SHARE = 0.25
+# The innermost element with this share of the content is the article, if no element is named so.
+CONTAINER_SHARE = 2 / 3
 
 
 class _Element:
@@ -240,6 +243,46 @@ def _around_story(blocks: list[_Block]) -> list[_Block]:
     return [b for b, place in zip(blocks, places) if place not in cards] if len(cards) > 1 else blocks
 
 
+def _ancestors(element: _Element | None) -> Iterator[_Element]:
+    while element is not None and element.tag not in ("html", "body"):
+        yield element
+        element = element.parent
+
+
+def _containers(content: list[_Block]) -> set[_Element]:
+    """The elements that are the article: those named so, or else the innermost one around most of the content."""
+    named: dict[_Element, int] = {}
+    plain: dict[_Element, int] = {}
+    total = 0
+    for b in content:
+        size = len(b.text) - b.linked
+        total += size
+        if b.article:
+            place = b.element.article or b.element.main
+            named[place] = named.get(place, 0) + size
+        elif b.element:
+            for e in _ancestors(b.element.parent if b.element.tag in TEXT_TAGS else b.element):
+                plain[e] = plain.get(e, 0) + size
+    most = {e for e, size in plain.items() if size >= CONTAINER_SHARE * total}
+    found = most - {e.parent for e in most}
+    # Around articles, a main element also holds lists of other pages.
+    largest = max(named.values(), default=0)
+    return found | {e for e, size in named.items() if e.tag == "article" or size == largest}
+
+
+def _in_article(blocks: list[_Block], content: list[_Block]) -> list[bool]:
+    """Whether each block lies in the article around the content or is a heading above it."""
+    containers = _containers(content)
+    inside = [any(e in containers for e in _ancestors(b.element)) for b in blocks]
+    if True in inside:
+        around = {e for c in containers for e in _ancestors(c.parent)}
+        first = inside.index(True)
+        for i in range(first - 1, -1, -1):
+            b = blocks[i]
+            inside[i] = bool(HEADINGS.intersection(b.path[-1:])) and (inside[i + 1] or b.element.parent in around)
+    return inside
+
+
 def main_text(page: str) -> str:
     """Content blocks of a page, joined by an empty line."""
     blocks = _around_story(text_blocks(page))
@@ -254,10 +297,11 @@ def main_text(page: str) -> str:
         own = totals.setdefault(b.path, [0, 0])
         own[0] += len(b.text)
         own[1] += b.linked
+    inside = _in_article(blocks, [b for b in blocks if b.path in content])
     for path, (size, linked) in totals.items():
         if linked <= size / 2 and any(path[: len(c)] == c for c in containers):
             content.add(path)
-    return "\n\n".join(b.text for b in blocks if b.path in content)
+    return "\n\n".join(b.text for b, kept in zip(blocks, inside) if kept or b.path in content)
 
 
 def _texts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

@@ -162,6 +162,18 @@ def test_main_text_beside_article_cards():
     assert main_text(f"<p>We are a small paper, since 1900.</p><article>{STORY}</article>") == STORY_TEXT
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_keeps_headings_and_links_of_the_article(tag):
+    links = '<ul><li><a href="/1">First source</a></li><li><a href="/2">Second source</a></li></ul>'
+    menu = links.replace("source", "menu")
+    whole = f"A title\n\n{STORY_TEXT}\n\nFirst source\n\nSecond source"
+    for title in ("A title", '<a href="/a">A title</a>'):
+        assert main_text(f"<div>{menu}</div><{tag}><h1>{title}</h1><div>{STORY}{links}</div></{tag}>") == whole
+        assert main_text(f"<div>{menu}</div><{tag}><h1>{title}</h1>{STORY}<nav>{menu}</nav>{links}</{tag}>") == whole
+    if tag != "div":
+        assert main_text(f"<{tag}><h1>A title</h1><div>{STORY}</div><div>{links}</div></{tag}>") == whole
+
+
 def test_warc_records(spark):
     rows = [(1, "http://a.example/d/", PAGE), (2, None, None)]
     responses = responses_from_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
