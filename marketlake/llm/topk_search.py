@@ -83,9 +83,9 @@ def _sufficient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _blocks(rows: DataFrame, size: int, name: str, *fields: str) -> tuple[DataFrame, int]:
-    """Pack rows into blocks of about ``size``; returns the blocks and their number."""
+    """Pack distinct rows into blocks of about ``size``; returns the blocks and their number. Repeated rows meet in one block."""
     count = max(1, -(-rows.count() // size))
-    packed = rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(f"{name}_block")).agg(F.collect_list(F.struct(*fields)).alias(name))
+    packed = rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(f"{name}_block")).agg(F.collect_set(F.struct(*fields)).alias(name))
     return packed, count
 
 
@@ -122,4 +122,4 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     )
     sufficient = _tile_rows(limited, candidates, (n_queries, n_candidates)).mapInArrow(_sufficient, "query_id long, vec_id long, score long")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return sufficient.distinct().withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return sufficient.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -105,6 +105,11 @@ def test_top_k(spark, monkeypatch):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
         want += [(q, n, i, -s) for n, (s, i) in enumerate(scores[:5], 1)]
     assert sorted(map(tuple, topk_search.top_k(vectors.where("vec_id % 50 = 0"), vectors).collect())) == want
+    repeated = vectors.union(vectors.where("vec_id % 3 = 0")).union(vectors.where("vec_id % 4 = 0")).repartition(3)
+    assert sorted(map(tuple, topk_search.top_k(repeated.where("vec_id % 50 = 0"), repeated).collect())) == want
+    few = spark.createDataFrame([(i, [s]) for i, s in [(1, 10), (1, 10), (2, 9), (3, 8), (4, 7), (4, 6)]], "vec_id long, vector array<long>")
+    found = topk_search.top_k(spark.createDataFrame([(0, [1])], few.schema), few).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(1, 10), (2, 9), (3, 8), (4, 7), (4, 6)]
     assert len(topk_search.top_k(vectors.where("vec_id = 0"), vectors.where("vec_id < 3")).collect()) == 2
     assert topk_search.top_k(vectors.limit(0), vectors).count() == 0
 
