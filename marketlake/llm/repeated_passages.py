@@ -1,22 +1,22 @@
-"""Remove passages that already occur earlier in the corpus, with prefix-partitioned suffix trees.
+"""Remove passages that already occur earlier in the corpus, by comparing suffixes partitioned by prefix.
 
-Two equal windows of words begin suffixes that share a path of that many words
-in the corpus' suffix tree: they are leaves below the same deep node. The tree
-is never built as a whole:
+Equal windows of words begin suffixes with the same first words. Only equality
+over one window counts, so no suffix tree is built; windows are looked up in a
+set for each prefix:
 
 1. Content picks an anchor word for every window (the start of the window's
    lowest-hashed run of five words), so equal windows have their anchor at the
    same place. Only about one word in nine is an anchor.
-2. An anchor whose five words occur nowhere else has no deep node above it and
-   is dropped.
+2. An anchor whose five words occur nowhere else has no equal window and is
+   dropped.
 3. The suffixes at the other anchors are range-partitioned by their text. The
    range bounds are prefixes of whatever length it takes to give every task a
    share that fits its memory, so a frequent phrase spans several tasks.
-4. Each task builds the subtree of one five-word prefix after the other and
-   reads its nodes at window depth. All leaves of a node but the earliest are
-   repeats. Longer repeats are unions of such windows. For a subtree that
-   reaches into a neighbouring task, the earliest leaves of each part are
-   compared once more.
+4. Each task reads the suffixes of one five-word prefix after the other, in
+   document order, and keeps the text of every window in a set. A window that is
+   already there is a repeat. Longer repeats are unions of such windows. For a
+   prefix that reaches into a neighbouring task, the earliest windows of each
+   part are compared once more.
 """
 
 from __future__ import annotations
@@ -152,18 +152,18 @@ class _Repeats:
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "row_key", "start", "windows", "open_window"])
 
 
-def _read_subtree(leaves: list[tuple], window: int, shared: bool, out: _Repeats) -> None:
-    """Find the nodes at window depth of one subtree and report every leaf but the earliest.
+def _read_prefix(suffixes: list[tuple], window: int, shared: bool, out: _Repeats) -> None:
+    """Find equal windows among the suffixes of one prefix and report all but the earliest.
 
-    ``leaves``: (words before the anchor, suffix, owner, start, number of windows).
-    ``shared``: other tasks may hold leaves of this subtree.
+    ``suffixes``: (words before the anchor, suffix, owner, start, number of windows).
+    ``shared``: other tasks may hold suffixes of this prefix.
     """
-    if len(leaves) == 1 and not shared:
+    if len(suffixes) == 1 and not shared:
         return
-    leaves.sort(key=itemgetter(2, 3))
-    nodes: set[bytes] = set()
+    suffixes.sort(key=itemgetter(2, 3))
+    seen: set[bytes] = set()
     last = None
-    for before, suffix, owner, start, count in leaves:
+    for before, suffix, owner, start, count in suffixes:
         if (owner, start) == last:
             continue  # the same document, read twice
         last = owner, start
@@ -171,37 +171,37 @@ def _read_subtree(leaves: list[tuple], window: int, shared: bool, out: _Repeats)
         ends = list(accumulate([len(word) + 1 for word in text.split(b" ")]))
         begin, run = 0, 0
         for i in range(count):
-            path = text[begin : ends[i + window - 1]]
+            passage = text[begin : ends[i + window - 1]]
             begin = ends[i]
-            if path in nodes:
+            if passage in seen:
                 run += 1
                 continue
-            nodes.add(path)
+            seen.add(passage)
             if run:
                 out.add(owner, start + i - run, run)
                 run = 0
             if shared:
-                out.add(owner, start + i, 1, path)
+                out.add(owner, start + i, 1, passage)
         if run:
             out.add(owner, start + count - run, run)
 
 
 def _repeat_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Read the subtrees of one sorted range of suffixes, one prefix after the other."""
-    out, leaves, prefix, opening = _Repeats(), [], b"", True
+    """Find the repeats in one sorted range of suffixes, one prefix after the other."""
+    out, suffixes, prefix, opening = _Repeats(), [], b"", True
     for batch in batches:
         columns = [batch.column(c).to_pylist() for c in ("before", "suffix", "doc_id", "row_key", "start", "windows")]
         for before, suffix, doc_id, row_key, start, count in zip(*columns):
-            if not leaves or not suffix.startswith(prefix):
-                if leaves:
-                    _read_subtree(leaves, window, opening, out)
+            if not suffixes or not suffix.startswith(prefix):
+                if suffixes:
+                    _read_prefix(suffixes, window, opening, out)
                     opening = False
-                leaves, prefix = [], b" ".join(suffix.split(b" ", PREFIX_WORDS)[:PREFIX_WORDS]) + b" "
-            leaves.append((before, suffix, (doc_id, row_key), start, count))
+                suffixes, prefix = [], b" ".join(suffix.split(b" ", PREFIX_WORDS)[:PREFIX_WORDS]) + b" "
+            suffixes.append((before, suffix, (doc_id, row_key), start, count))
         if len(out.rows) > 20_000:
             yield out.batch()
-    if leaves:
-        _read_subtree(leaves, window, True, out)
+    if suffixes:
+        _read_prefix(suffixes, window, True, out)
     yield out.batch()
 
 
@@ -271,7 +271,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     docs = docs.drop("kept_text", "n_words", "n_removed")
     found = stage(repeated_windows(docs, window), fresh_work_dir(docs.sparkSession, "repeats"))
-    # Subtrees at the ends of a task's range: at most one leaf per task and window is open.
+    # Prefixes at the ends of a task's range: at most one window per task and text is open.
     earliest = F.min(F.struct("doc_id", "row_key", "start")).over(Window.partitionBy("open_window"))
     late = (
         found.where("open_window is not null")
