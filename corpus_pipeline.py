@@ -27,9 +27,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group. Documents without id can't be told apart and stay."""
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """Keep the document with the smallest id of every near-duplicate group.
+
+    Documents are told apart by id and text, so different texts may share an id
+    or have none. Rows that repeat both are one document.
+    """
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
+    kept = groups.join(keyed.select("__row", "doc_id").distinct(), "__row").groupBy("component_id").agg(smallest.alias("kept")).select("kept.__row")
+    return keyed.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from marketlake.llm import bpe, quality_gam, topk_search
 from marketlake.llm.chat_perspectives import rotate_perspectives
 from marketlake.llm.components import connected_components
@@ -64,6 +65,16 @@ def test_near_duplicate_vectors(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_near_duplicates_are_told_apart_by_id_and_text(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(1, a), (1, b), (1, b), (2, a + " end"), (3, b + " end"), (None, c), (None, c + " end"), (None, d), (4, d + " end"), (5, None), (6, "")]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], DOCS)
+    got = [(r.doc_id, r.text) for r in keep_one_of_near_duplicates(spark, docs.repartition(3), "").collect()]
+    without_id = [t for i, t in got if i is None]
+    assert len(without_id) == 1 and without_id[0] in (c, c + " end")
+    assert sorted((i, t or "") for i, t in got if i is not None) == [(1, a), (1, b), (4, d + " end"), (5, ""), (6, "")]
+
+
 def test_mixing(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.randint(0, 60)), None, rng.choice(["big"] * 6 + ["a", "é", None, "tiny"]), None) for i in range(400)]
