@@ -133,9 +133,9 @@ class AdditiveModel:
 
 
 def _quantile_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Cuts half-way between distinct values near the quantiles."""
+    """Cuts at the distinct quantiles, and one half-way between the last of them and the largest value."""
     points = np.unique(np.quantile(values, np.linspace(0, 1, bins + 1), method="nearest"))
-    return (points[1:] + points[:-1]) / 2
+    return np.append(points[1:-1], points[-2:].mean()) if len(points) > 1 else points[:0]
 
 
 def fit(features: np.ndarray, labels: np.ndarray, turns: int = 150, pair_turns: int = 60, pairs: int = 8, rate: float = 0.15) -> AdditiveModel:
