@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from marketlake.session import fresh_work_dir
 from marketlake.sources.tables import stage
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UNFOLDED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 BLOCK_ROWS = 200_000
@@ -39,13 +38,14 @@ def folded_words(text: str) -> Column:
     plain = F.octet_length(column) == F.char_length(column)
     # lower() is faster but changes letters beyond ASCII.
     lowered = F.when(plain, F.lower(column)).otherwise(F.translate(column, ascii_uppercase, ascii_lowercase))
-    return F.coalesce(F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), BETWEEN_WORDS), "")
 
 
 def _shingled(rows: DataFrame, width: int) -> DataFrame:
     """One row per word of ``words``, with its position and the hash of the ``width`` words that begin there."""
     words = [F.get("words", F.col("position") + i) for i in range(1, width)]
-    return rows.select("*", F.posexplode("words").alias("position", "word")).withColumn("shingle", F.xxhash64("word", *words)).drop("word")
+    # The plain form of posexplode would split every text twice, to skip empty ones first.
+    return rows.select("*", F.posexplode_outer("words").alias("position", "word")).withColumn("shingle", F.xxhash64("word", *words)).drop("word")
 
 
 def _in_blocks(table: DataFrame, key: str, block_rows: int) -> list[DataFrame]:
@@ -126,10 +126,12 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, window_words: int = WIN
     found = places.groupBy(*document).agg(F.sort_array(F.collect_set("item_id")).alias("found"))
     result = F.struct("hits", "found", hits["doc_id"], hits["text_key"]).alias("__leak")
     results = hits.join(found, [hits[c].eqNullSafe(found[c]) for c in document]).select(result)
-    same = F.col("doc_id").eqNullSafe(F.col("__leak.doc_id")) & (text_key() == F.col("__leak.text_key"))
-    return docs.join(results, same, "left").select(
+    # What is needed of the text is worked out first, so the join moves the text only where it is asked for.
+    marked = docs.withColumn("__own", F.struct(text_key().alias("text_key"), F.size(folded_words("text")).cast("long").alias("n_words")))
+    same = F.col("doc_id").eqNullSafe(F.col("__leak.doc_id")) & (F.col("__own.text_key") == F.col("__leak.text_key"))
+    return marked.join(results, same, "left").select(
         *docs.columns,
-        F.coalesce(F.regexp_count("text", F.lit(UNFOLDED_WORD)), F.lit(0)).cast("long").alias("n_words"),
+        F.col("__own.n_words").alias("n_words"),
         F.coalesce("__leak.hits", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("__leak.found", F.array().cast("array<string>")).alias("item_ids"),
         F.col("__leak").isNotNull().alias("contaminated"),
