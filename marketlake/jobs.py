@@ -16,7 +16,9 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans import analytics, landing_reports, payload_jobs, reports
+from marketlake.plans import analytics, landing_reports, markets, payload_jobs, reports
+from marketlake.plans.archive import write_archive
+from marketlake.plans.repair import repair_warehouse
 from marketlake.plans.sql import DAILY_ASSET_SUMMARY, run_sql
 from marketlake.session import configure, fresh_work_dir
 from marketlake.sources.landing import read_landed_table
@@ -124,6 +126,20 @@ def list_entries_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.list_entries_exits(_wh(spark, data_dir))
 
 
+def market_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.market_dominance(_wh(spark, data_dir))
+
+
+def asset_risk_report(spark: SparkSession, data_dir: str, reference: str = DEFAULT_COIN) -> DataFrame:
+    return markets.asset_risk_report(_wh(spark, data_dir), reference)
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str, repaired_dir: str | None = None) -> DataFrame:
+    """Write a repaired copy of the warehouse (to a new folder below the checkpoint root by default) and return its facts."""
+    repair = repair_warehouse(spark, _wh(spark, data_dir), repaired_dir or fresh_work_dir(spark, "repaired"))
+    return repair.warehouse.crypto_prices
+
+
 def warehouse_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.warehouse_integrity_report(_wh(spark, data_dir))
 
@@ -142,6 +158,10 @@ def history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.history_report(_wh(spark, data_dir))
 
 
+def price_history_page(spark: SparkSession, data_dir: str, coin_id: str = DEFAULT_COIN) -> DataFrame:
+    return reports.price_history_page(_wh(spark, data_dir), coin_id)
+
+
 def rankings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rankings_report(_wh(spark, data_dir))
 
@@ -197,6 +217,15 @@ def coin_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_reports.coin_activity_span(_landed(spark, data_dir))
 
 
+def coin_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing_reports.coin_attribute_history(_landed(spark, data_dir))
+
+
+def landing_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write the landed rows as an archive (to a new folder below the checkpoint root by default) and return it read back."""
+    return write_archive(spark, _landed(spark, data_dir), archive_dir or fresh_work_dir(spark, "archive"))
+
+
 def name_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_reports.name_drift_report(_landed(spark, data_dir), _wh(spark, data_dir))
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.formatting import coin_label
 from marketlake.functions.parsing import key_to_timestamp
-from marketlake.operators.keys import assign_sequence
+from marketlake.operators.ranking import ranked
 from marketlake.operators.sequence import previous_value
 from marketlake.sources.warehouse import Warehouse
 
@@ -154,36 +154,12 @@ def cap_order() -> list[Column]:
     return [F.desc_nulls_first("market_cap"), F.asc("coin_id"), F.asc("price_usd")]
 
 
-# Rank buckets per power of ten of the market cap.
-CAP_BUCKETS_PER_DECADE = 4
-
-
-def cap_bucket(cap: Column) -> Column:
-    """Rank bucket of a cap, ascending in rank order: NULL first, then larger caps first.
-
-    Buckets are quarter-decades of the cap (``log10`` is monotone), with caps of
-    zero or below last, so numbering rows bucket by bucket gives the global
-    rank without ever ordering all assets in one task.
-    """
-    magnitude = F.floor(F.log10(cap.cast("double")) * CAP_BUCKETS_PER_DECADE)
-    return (
-        F.when(cap.isNull(), F.lit(0))
-        .when(cap > 0, F.lit(1000) - magnitude)
-        .otherwise(F.lit(10_000))
-        .cast("long")
-    )
-
-
 def market_cap_rankings(wh: Warehouse) -> DataFrame:
     """Every asset ranked by the cap of its own newest row (a NULL cap ranks first).
 
-    The ranking runs over one row per asset, after the newest rows are found,
-    and numbers rows inside cap buckets with offsets from the small table of
-    bucket sizes (no single-partition window).
+    The ranking runs over one row per asset, after the newest rows are found.
     """
-    latest = _latest_rows(wh).withColumn("_bucket", cap_bucket(F.col("market_cap")))
-    ranked = assign_sequence(latest, 0, "rank", group="_bucket", order=cap_order())
-    return ranked.select("rank", *[c for c in latest.columns if c != "_bucket"]).orderBy("rank")
+    return ranked(_latest_rows(wh), cap_order()).orderBy("rank")
 
 
 def top_by_cap(wh: Warehouse, k: int = TOP_K) -> DataFrame:

@@ -48,6 +48,32 @@ def history_report(wh: Warehouse, coin_id: str | None = None) -> DataFrame:
     ).orderBy("coin_id", "timestamp")
 
 
+def price_history_page(wh: Warehouse, coin_id: str) -> DataFrame:
+    """One asset's page, formatted for display: its summary, then its history, oldest first.
+
+    The summary shows the last history row and the number of rows. An unknown id, or
+    one without history, gives no rows.
+    """
+    rows = analytics.star(wh, analytics.facts_of(wh, coin_id))
+    columns = ["name", "timestamp", "price_id", "price_usd", "price_change_pct_24h", "market_cap"]
+    last = F.max(F.struct("timestamp", "price_id", *(c for c in columns if c not in ("timestamp", "price_id")))).alias("last")
+    summary = rows.agg(last, F.count("*").alias("data_points")).where("data_points > 0").select(F.lit("summary").alias("section"), "last.*", "data_points")
+    history = rows.select(F.lit("history").alias("section"), *columns, F.lit(None).cast("long").alias("data_points"))
+    return (
+        summary.unionByName(history)
+        .orderBy(F.desc("section"), "timestamp", "price_id")
+        .select(
+            "section",
+            "name",
+            "timestamp",
+            format_usd("price_usd").alias("price"),
+            format_percent("price_change_pct_24h").alias("change"),
+            format_compact("market_cap").alias("market_cap"),
+            "data_points",
+        )
+    )
+
+
 def rankings_report(wh: Warehouse) -> DataFrame:
     """The cap rankings as a display table with human headings."""
     ranked = analytics.market_cap_rankings(wh)

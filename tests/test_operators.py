@@ -85,3 +85,20 @@ def test_set_aside_restores_every_copy(spark):
     )
     out = _set_aside(staged).groupBy("id").count().collect()
     assert sorted((r.id, r["count"]) for r in out) == [("x", 1), ("y", REPEAT_CHUNK * 2 + 3)]
+
+
+def test_equal_values_spread_over_ranges(spark):
+    from marketlake.operators.ranking import in_ranges, ranked
+
+    rows = [(5, i) for i in range(900)] + [(None, -1), (7, -2), (1, -3)]
+    df = spark.createDataFrame(rows, "cap int, id int").repartition(7)
+    order = [F.desc_nulls_first("cap"), F.asc("id")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in in_ranges(df, order).groupBy("_range").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(sizes) == 4 and max(sizes) < 600
+    want = sorted(rows, key=lambda r: (r[0] is not None, -(r[0] or 0), r[1]))
+    assert [(r.cap, r.id) for r in ranked(df, order).orderBy("rank").collect()] == want
+    assert sorted(r.rank for r in ranked(df, order).collect()) == list(range(1, 904))
