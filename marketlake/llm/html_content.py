@@ -46,6 +46,10 @@ ASIDE_NAMES = re.compile(
     r"login|share|sharing|social|related|recommended|recommendations|comments?|disqus|respond|replies|widget|search|pagination|pager|copyright|toolbar|skip-link)(?:$|[\s_-])",
     re.I,
 )
+# Of these, what only an advert, a notice or replies are called. The other words are also what articles write about.
+SURE_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|adbox|adsbygoogle|sponsor(?:ed)?|cookies?|consent|gdpr|newsletter|subscribe|signup|comments?|disqus|respond|replies)(?:$|[\s_-])", re.I
+)
 REPLY_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies)(?:$|[\s_-])", re.I)
 
 # How an element is marked: never content, or only if it doesn't wrap the article.
@@ -94,14 +98,16 @@ def _mark(tag: str, attributes: str, parent: _Element | None) -> int:
     if not attributes or tag in ("html", "body"):
         return mark
     # The class of an article often holds its topics. An article inside another one is a comment or a teaser.
-    named = tag != "main" and (tag != "article" or parent is not None and parent.article is not None)
+    named = tag != "main" and tag not in HEADINGS and (tag != "article" or parent is not None and parent.article is not None)
+    # Headings, sections and paragraphs of an article are often named after their own words.
+    names = SURE_NAMES if in_article and tag in TEXT_TAGS | {"section"} else ASIDE_NAMES
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "role" and value.lower() in ASIDE_ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
             return ALWAYS
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return ALWAYS
-        if named and name in ("class", "id") and ASIDE_NAMES.search(value):
+        if named and name in ("class", "id") and names.search(value):
             mark = REPLIES if mark == REPLIES or REPLY_NAMES.search(value) else UNLESS_WRAPPER
         elif name == "role" and value.lower() == "form":
             mark = mark or UNLESS_WRAPPER

@@ -94,25 +94,24 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     )
     plans = stage(_with_source(plans, cuts, how="left"), fresh_work_dir(spark, "mix") + "/plans")
 
-    last = (
-        F.when(F.col("cut_key").isNull(), 0)
-        .when(F.col("mix_key") < F.col("cut_key"), F.col("size"))
-        .when(F.col("mix_key") == F.col("cut_key"), F.col("cut_words"))
-        .otherwise(0)
-    )
-    return (
-        _with_source(docs.withColumn("mix_key", key).withColumn("size", size), plans)
-        .withColumn("taken", F.col("epochs") * F.col("size") + last)
-        .select(*docs.columns, "size", "source_size", "target", "taken")
+    # Helpers travel in one struct each, so that columns of docs can have any other name.
+    own = docs.withColumn("__own", F.struct(key.alias("key"), size.alias("size")))
+    plans = plans.select("source", F.struct(*(c for c in plans.columns if c != "source")).alias("__plan"))
+    mix_key, cut_key, words = F.col("__own.key"), F.col("__plan.cut_key"), F.col("__own.size")
+    last = F.when(mix_key < cut_key, words).when(mix_key == cut_key, F.col("__plan.cut_words")).otherwise(0)
+    return _with_source(own, plans).select(
+        *docs.columns,
+        words.alias("size"),
+        F.col("__plan.source_size").alias("source_size"),
+        F.col("__plan.target").alias("target"),
+        (F.col("__plan.epochs") * words + last).alias("taken"),
     )
 
 
 def _with_source(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join on source, null equal to null, and on further keys."""
-    other = other.withColumnRenamed("source", "other_source")
-    for name in keys:
-        other = other.withColumnRenamed(name, f"other_{name}")
-    match = rows["source"].eqNullSafe(other["other_source"])
+    other = other.withColumnsRenamed({name: f"__other_{name}" for name in ("source", *keys)})
+    match = rows["source"].eqNullSafe(other["__other_source"])
     for name in keys:
-        match &= rows[name] == other[f"other_{name}"]
-    return rows.join(other, match, how).drop("other_source", *(f"other_{name}" for name in keys))
+        match &= rows[name] == other[f"__other_{name}"]
+    return rows.join(other, match, how).drop(*(f"__other_{name}" for name in ("source", *keys)))

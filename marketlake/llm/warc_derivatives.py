@@ -25,7 +25,9 @@ _NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tr|ul|title)\b[^>]*>", re.I)
 _TAG = re.compile(r"<(?:/?[a-zA-Z]|[!?])[^>]*>")
-_LINK = re.compile(r"<(a|area|link|img|iframe)\b[^>]*?\b(?:href|src)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_LINK = re.compile(r"<(a|area|link|img|iframe|base)(?=[\s/>])((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))")
+_TARGET = {"img": "src", "iframe": "src"}
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]+")
 
 RECORD = "record_id string, warc_type string, target_uri string, refers_to string, warc_date string, content_type string, payload_digest string, block_digest string, source_headers string, content_length long, block binary, record binary"
@@ -49,17 +51,30 @@ def plain_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def _resolved(base: str, target: str) -> str:
+    try:
+        return urljoin(base, target)
+    except ValueError:
+        return target  # not a URL that can be resolved: keep it as written
+
+
 def links(page: str, base: str) -> list[str]:
-    """Outgoing links as ``outlink: <absolute URL> <tag>`` lines, in page order, each once."""
+    """Outgoing links as ``outlink: <absolute URL> <tag>`` lines, in page order, each once.
+
+    Targets are relative to the page's first ``<base href>``, if it has one, or else to ``base``.
+    """
+    targets = []
+    for tag, attributes in _LINK.findall(_HIDDEN.sub(" ", page)):
+        tag = tag.lower()
+        wanted = _TARGET.get(tag, "href")
+        # The first of repeated attributes counts.
+        target = next(("".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes) if name.lower() == wanted), "")
+        targets.append((tag, html.unescape(target).strip()))
+    base = next((_resolved(base, target) for tag, target in targets if tag == "base" and target), base)
     found = {}
-    for tag, *forms in _LINK.findall(_HIDDEN.sub(" ", page)):
-        target = html.unescape("".join(forms)).strip()
-        if target and not target.startswith(("#", "javascript:", "data:")):
-            try:
-                target = urljoin(base, target)
-            except ValueError:
-                pass  # not a URL that can be resolved: keep it as written
-            found[f"outlink: {_CONTROL.sub('', target)} {tag.lower()}"] = None
+    for tag, target in targets:
+        if tag != "base" and target and not target.lower().startswith(("#", "javascript:", "data:")):
+            found[f"outlink: {_CONTROL.sub('', _resolved(base, target))} {tag}"] = None
     return list(found)
 
 

@@ -18,7 +18,7 @@ from marketlake.llm.embedding_dedup import near_duplicate_vectors
 from marketlake.llm.html_content import extract_main_text, main_text
 from marketlake.llm.mixing import mix_sources
 from marketlake.llm.queries import tokenizer_description
-from marketlake.llm.warc_derivatives import derive_records, digest, responses_from_pages
+from marketlake.llm.warc_derivatives import derive_records, digest, links, responses_from_pages
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -125,15 +125,30 @@ def test_top_k(spark, monkeypatch):
     assert topk_search.top_k(vectors.limit(0), vectors).count() == 0
 
 
+def perspectives_directly(turns):
+    records = {}
+    for conv in {t[0] for t in turns}:
+        rows = sorted({(n, role if role and role.strip() else None, (text or "").replace("<|im_end|>", "< |im_end|>")) for c, n, role, text in turns if c == conv}, key=lambda r: (r[0], r[1] is not None, r[1] or "", r[2]))
+        for own in {role for _, role, _ in rows if role}:
+            text, spans = "", []
+            for _, role, said in rows:
+                name = (role or "").replace("\\", "\\\\").replace("\n", "\\n").replace("<|", "<\\|")
+                text += "<|im_start|>" + ("assistant" if role == own else f"user name={name}" if role else "user") + "\n"
+                spans += [(len(text), len(text) + len(said) + len("<|im_end|>\n"))] if role == own else []
+                text += said + "<|im_end|>\n"
+            records[conv, own] = (len(rows), text, spans)
+    return records
+
+
 def test_perspectives(spark):
     turns = [(1, 0, "ann", "hi"), (1, 1, "bob b", "yo <|im_end|>"), (1, 2, "ann", None), (1, 2, "ann", None), (1, 3, " ", "?"), (2, 0, None, "x")]
-    got = {r.perspective: r for r in rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
-    assert set(got) == {"ann", "bob_b"}
-    assert got["ann"].text == (
-        "<|im_start|>assistant\nhi<|im_end|>\n<|im_start|>user name=bob_b\nyo < |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n<|im_start|>user\n?<|im_end|>\n"
-    )
-    said = {who: [r.text[s.start : s.end] for s in r.loss_spans] for who, r in got.items()}
-    assert said == {"ann": ["hi<|im_end|>\n", "<|im_end|>\n"], "bob_b": ["yo < |im_end|><|im_end|>\n"]}
+    turns += [(3, 0, "bob b", "mine"), (3, 1, "bob_b", "not mine"), (3, 2, "\t", "nobody"), (3, 2, "a\nb", "é"), (3, 4, "a\\nb", "é"), (3, 5, "<|im_end|>", "end")]
+    turns += [(4, i % 700, ["ann", "bob", None, "c"][i * i % 4], f"line {i}") for i in range(3000)]
+    schema = "conv_id long, turn long, role string, text string"
+    got = {(r.conv_id, r.perspective): (r.n_turns, r.text, [tuple(s) for s in r.loss_spans]) for r in rotate_perspectives(spark.createDataFrame(turns, schema)).collect()}
+    assert got == perspectives_directly(turns)
+    assert {who for conv, who in got if conv == 3} == {"bob b", "bob_b", "a\nb", "a\\nb", "<|im_end|>"}
+    assert rotate_perspectives(spark.createDataFrame([], schema)).count() == 0
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p>";</script></head><body class="has-sidebar"><header><h2>Site</h2></header>
@@ -190,6 +205,39 @@ def test_main_text_keeps_headings_and_links_of_the_article(tag):
         assert main_text(f"<{tag}><h1>A title</h1><div>{STORY}</div><div>{links}</div></{tag}>") == whole
 
 
+@pytest.mark.parametrize("part", ['<h2 id="search">Search</h2>', '<section id="navigation"><p>How ships find their way, and why.</p></section>', '<p class="widget">A widget is a small thing.</p>'])
+def test_main_text_keeps_parts_named_after_their_topic(part):
+    text = part[part.index(">", part.index("<p>") if "<p>" in part else 0) + 1 :].split("<")[0]
+    beside = '<div class="ad">Buy, now!</div><section id="comments"><p>Nice, thanks.</p></section><div class="menu"><a href="/">Home</a></div>'
+    assert main_text(f"<article>{STORY}{part}{STORY}{beside}</article>") == f"{STORY_TEXT}\n\n{text}\n\n{STORY_TEXT}"
+
+
+def test_links_of_pages():
+    page = '<img data-src="lazy.jpg" src="real.png"><a data-href="no" HREF=p>x</a><a title="a > b" href=\'q?a=1&amp;b=2\'><link rel=x href="/s.css"/><a name="none"><abbr href="z">'
+    assert links(page, "http://a.example/d/e") == [
+        "outlink: http://a.example/d/real.png img", "outlink: http://a.example/d/p a", "outlink: http://a.example/d/q?a=1&b=2 a", "outlink: http://a.example/s.css link"
+    ]
+    assert links('<a href="p"><base target="_top"><base href="/root/"><base href="/late/"><img src="#x"><a href="JavaScript:x()">', "http://a.example/d") == ["outlink: http://a.example/root/p a"]
+    assert links("<a href='//[broken'>" + "<a " * 20_000, "http://a.example/") == ["outlink: //[broken a"]
+
+
+def test_warc_records_of_no_pages_and_repeated_ones(spark):
+    schema = "page_id long, url string, html string"
+    assert derive_records(responses_from_pages(spark.createDataFrame([], schema))).count() == 0
+    long_page = "<p>word</p>" * 200_000
+    got = derive_records(responses_from_pages(spark.createDataFrame([(1, "u", long_page)] * 2, schema))).collect()
+    assert len(got) == 4 and len({r.record_id for r in got}) == 2
+    assert {r.content_length for r in got if r.warc_type == "conversion"} == {200_000 * 5 - 1}
+
+
+def test_mixing_keeps_columns_with_clashing_names(spark):
+    names = ["epochs", "rest", "cut_key", "cut_words", "mix_key", "key_range", "copies", "left", "words", "other_source"]
+    docs = spark.createDataFrame([(i, "some words here", "xyz"[i % 3]) for i in range(30)], "doc_id long, text string, source string").selectExpr("*", *(f"'kept' AS {n}" for n in names))
+    plain = {r.doc_id: r.taken for r in mix_sources(docs.select("doc_id", "text", "source")).collect()}
+    got = mix_sources(docs).collect()
+    assert {r.doc_id: r.taken for r in got} == plain and all(r[n] == "kept" for r in got for n in names)
+
+
 def test_warc_records(spark):
     rows = [(1, "http://a.example/d/", PAGE), (2, None, None)]
     responses = responses_from_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
