@@ -5,7 +5,8 @@ space. The token ids of frequent words are computed once and compiled into a
 minimal automaton that shares prefixes and suffixes; adding up the numbers on
 its arcs turns a word into its place in a table of ids. The automaton is one
 file that every worker maps into memory. Words that it doesn't hold are merged
-exactly, pair by pair in rank order.
+exactly, pair by pair in rank order. Both are done for all new words of a few
+megabytes of text at once.
 
 The tokenizer file is read for its vocabulary, merges and special tokens. It
 must split words as lower-case pieces with an end-of-word suffix do: NFC, lower
@@ -19,7 +20,6 @@ import os
 import tempfile
 import unicodedata
 from array import array
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,7 +39,8 @@ from marketlake.llm.words import text_slices
 LEXICON_WORDS = 262_144
 LEXICON_WORD_BYTES = 100
 REMEMBERED_WORDS = 500_000
-NO_RANK = 1 << 60
+LONG_PIECE = 100
+NO_RANK = np.iinfo(np.int32).max
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
@@ -63,6 +64,11 @@ class Bpe:
         self.ids: dict[str, int] = model["vocab"]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+        keys = np.array([self._pair(self.ids[a], self.ids[b]) for a, b in self.ranks], np.int64)
+        order = np.argsort(keys)
+        self._pairs, self._pair_ranks = keys[order], order.astype(np.int32)
+        self._merged = np.array([self.ids[a + b] for a, b in self.ranks], np.int32)
+        self._bytes = np.array([[self.ids[letter + end] for letter in BYTE_LETTERS] for end in ("", self.suffix)], np.int32)
         self.special = {t["content"]: t["id"] for t in read["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
         self._special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
@@ -81,32 +87,66 @@ class Bpe:
 
     @staticmethod
     def _plain_pieces(text: str) -> list[str]:
+        if text.isascii():
+            return PIECE.findall(text.lower())
         # Capital sigma is lowered without regard to its place in the word.
         return PIECE.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
-    def merge(self, piece: str) -> list[int]:
-        """Token ids of one piece: the lowest-ranked pair merges first, the left one of equals."""
-        if piece in self.special:
-            return [self.special[piece]]
-        parts = [BYTE_LETTERS[b] for b in piece.encode()]
-        parts[-1] += self.suffix
-        if len(parts) > 100:
-            return self._merge_long(parts)
-        rank = self.ranks.get
-        ranks = [rank(pair, NO_RANK) for pair in zip(parts, parts[1:])]
-        while ranks:
-            lowest = min(ranks)
-            if lowest == NO_RANK:
-                break
-            at = ranks.index(lowest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    @staticmethod
+    def _pair(a, b):
+        return a * (1 << 31) + b
+
+    def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        keys = self._pair(a.astype(np.int64), b)
+        at = np.minimum(np.searchsorted(self._pairs, keys), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == keys, self._pair_ranks[at], NO_RANK)
+
+    def merge(self, pieces: list[str]) -> list[bytes]:
+        """Token ids of each piece as 32-bit numbers: the lowest-ranked pair merges first, the left one of equals."""
+        found = [b""] * len(pieces)
+        by_size: dict[int, list[int]] = {}
+        encoded = [piece.encode() for piece in pieces]
+        for i, own in enumerate(encoded):
+            if pieces[i] in self.special:
+                found[i] = array("i", [self.special[pieces[i]]]).tobytes()
+            elif len(own) > LONG_PIECE:
+                letters = [BYTE_LETTERS[b] for b in own]
+                found[i] = array("i", self._merge_long([*letters[:-1], letters[-1] + self.suffix])).tobytes()
+            else:
+                by_size.setdefault(len(own).bit_length(), []).append(i)
+        for places in by_size.values():
+            for i, ids in zip(places, self._merge_rows([encoded[i] for i in places])):
+                found[i] = ids
+        return found
+
+    def _merge_rows(self, pieces: list[bytes]) -> list[bytes]:
+        """The same for short pieces of similar size, one pair of every piece at a time."""
+        sizes = np.array(list(map(len, pieces)))
+        columns = np.arange(sizes.max() + 1)
+        # One column stays free, so that every part has a neighbour.
+        parts = np.full((len(pieces), len(columns)), -1, np.int32)
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        parts[columns < sizes[:, None]] = self._bytes[0][data]
+        parts[np.arange(len(pieces)), sizes - 1] = self._bytes[1][data[np.cumsum(sizes) - 1]]
+        done, open_ = parts.copy(), np.arange(len(pieces))
+        ranks = self._rank(parts[:, :-1], parts[:, 1:])
+        while len(open_):
+            row, at = np.arange(len(open_)), ranks.argmin(1)
+            lowest = ranks[row, at]
+            going = lowest < NO_RANK
+            if not going.all():
+                done[open_[~going]] = parts[~going]
+                parts, ranks, open_, at, lowest = parts[going], ranks[going], open_[going], at[going], lowest[going]
+                row = row[: len(open_)]
+            after = columns > at[:, None]
+            parts[:, :-1] = np.where(after[:, :-1], parts[:, 1:], parts[:, :-1])
+            ranks[:, :-1] = np.where(after[:, :-2], ranks[:, 1:], ranks[:, :-1])
+            parts[row, at] = self._merged[lowest]
             # Only the pairs on both sides of the merged part are new.
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank((parts[at - 1], parts[at]), NO_RANK)
-            if at < len(ranks):
-                ranks[at] = rank((parts[at], parts[at + 1]), NO_RANK)
-        return [self.ids[p] for p in parts]
+            ranks[row, at] = self._rank(parts[row, at], parts[row, at + 1])
+            left = np.flatnonzero(at)
+            ranks[left, at[left] - 1] = self._rank(parts[left, at[left] - 1], parts[left, at[left]])
+        return [own[:n].tobytes() for own, n in zip(done, (done >= 0).sum(1).tolist())]
 
     def _merge_long(self, parts: list[str | None]) -> list[int]:
         """The same with a heap of pairs, for pieces of any length."""
@@ -130,10 +170,6 @@ class Bpe:
                         heappush(waiting, (ranks[pair], left, pair))
         return [self.ids[p] for p in parts if p is not None]
 
-    def encode(self, word: bytes) -> list[int]:
-        """Token ids of a word between white space, which may hold several pieces."""
-        return [i for piece in self.pieces(word.decode()) for i in self.merge(piece)]
-
 
 class Transducer:
     """A minimal automaton from words to token ids, held as one array of 32-bit numbers.
@@ -146,9 +182,10 @@ class Transducer:
     def __init__(self, values: np.ndarray) -> None:
         states, arcs, words = values[:3].tolist()
         bounds = np.cumsum([3, states + 1, states, arcs, arcs, arcs, words + 1])
-        # Single numbers are read much faster from a memoryview than from an array.
-        parts = [memoryview(values[a:b]) for a, b in zip(bounds, [*bounds[1:], len(values)])]
+        parts = [values[a:b] for a, b in zip(bounds, [*bounds[1:], len(values)])]
         self.begins, self.final, self.bytes, self.targets, self.skipped, self.bounds, self.ids = parts
+        # A state's number and a byte name an arc; in this order arcs are sorted.
+        self.arcs = np.repeat(np.arange(states, dtype=np.int64) << 8, np.diff(self.begins)) + self.bytes
 
     @classmethod
     def build(cls, entries: dict[bytes, list[int]]) -> Transducer:
@@ -199,17 +236,32 @@ class Transducer:
         head = np.array([len(self.final), len(self.bytes), len(self.bounds) - 1], np.int32)
         return np.concatenate([head, self.begins, self.final, self.bytes, self.targets, self.skipped, self.bounds, self.ids])
 
-    def find(self, word: bytes) -> bytes | None:
-        """Ids of a word as 32-bit numbers, or None if the automaton doesn't hold it."""
-        state, place = len(self.final) - 1, 0
-        for byte in word:
-            end = self.begins[state + 1]
-            at = bisect_left(self.bytes, byte, self.begins[state], end)
-            if at == end or self.bytes[at] != byte:
-                return None
-            place += self.skipped[at]
-            state = self.targets[at]
-        return self.ids[self.bounds[place] : self.bounds[place + 1]].tobytes() if self.final[state] else None
+    def find(self, words: list[bytes]) -> list[bytes | None]:
+        """Ids of each word as 32-bit numbers, or None if the automaton doesn't hold it. All words follow one arc at a time."""
+        sizes = np.array(list(map(len, words)), np.int64)
+        data, first = np.frombuffer(b"".join(words), np.uint8), np.cumsum(sizes) - sizes
+        states, places = np.full(len(words), len(self.final) - 1), np.zeros(len(words), np.int64)
+        open_, depth = np.arange(len(words)), 0
+        while len(open_ := open_[sizes[open_] > depth]) and len(self.arcs):
+            wanted = (states[open_] << 8) + data[first[open_] + depth]
+            at = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            found = self.arcs[at] == wanted
+            states[open_[~found]] = -1
+            open_, at = open_[found], at[found]
+            places[open_] += self.skipped[at]
+            states[open_] = self.targets[at]
+            depth += 1
+        held = (states >= 0) & (self.final[states] > 0)
+        begins, ends = (self.bounds[np.where(held, places + i, 0)].tolist() for i in (0, 1))
+        return [self.ids[a:b].tobytes() if own else None for own, a, b in zip(held.tolist(), begins, ends)]
+
+
+def _encoded(bpe: Bpe, words: list[bytes], pieces: dict[str, bytes]) -> list[bytes]:
+    """Ids of words between white space, which may hold several pieces; ``pieces`` remembers those merged before."""
+    split = [bpe.pieces(word.decode()) for word in words]
+    new = list({piece for own in split for piece in own}.difference(pieces))
+    pieces.update(zip(new, bpe.merge(new)))
+    return [b"".join([pieces[piece] for piece in own]) for own in split]
 
 
 class _Encoder:
@@ -225,18 +277,15 @@ class _Encoder:
         self.decoded: list[str] = []
         self.pieces: dict[str, bytes] = {}
 
-    def place(self, word: bytes) -> int:
-        ids = self.lexicon.find(word)
-        if ids is None:
-            ids = b"".join([self.pieces.get(piece) or self.merge(piece) for piece in self.bpe.pieces(word.decode())])
-        at = self.places[word] = len(self.ids)
-        self.ids.append(ids)
-        self.decoded.append(" ".join([self.bpe.tokens[i] for i in memoryview(ids).cast("i")]))
-        return at
-
-    def merge(self, piece: str) -> bytes:
-        ids = self.pieces[piece] = array("i", self.bpe.merge(piece)).tobytes()
-        return ids
+    def learn(self, words: list[bytes]) -> None:
+        ids = self.lexicon.find(words)
+        unseen = iter(_encoded(self.bpe, [word for word, own in zip(words, ids) if own is None], self.pieces))
+        tokens = self.bpe.tokens
+        for word, own in zip(words, ids):
+            own = next(unseen) if own is None else own
+            self.places[word] = len(self.ids)
+            self.ids.append(own)
+            self.decoded.append(" ".join([tokens[i] for i in memoryview(own).cast("i")]))
 
 
 @lru_cache(maxsize=2)
@@ -275,7 +324,8 @@ def share_lexicon(docs: DataFrame, description: str, limit: int = LEXICON_WORDS)
         bpe = Bpe(description)
         for batch in batches:
             words = batch.column("word")
-            yield pa.record_batch({"word": words, "ids": pa.array(map(bpe.encode, words.to_pylist()), pa.list_(pa.int32()))})
+            ids = [memoryview(own).cast("i").tolist() for own in _encoded(bpe, words.to_pylist(), {})]
+            yield pa.record_batch({"word": words, "ids": pa.array(ids, pa.list_(pa.int32()))})
 
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     rows = frequent_words(docs, limit).repartition(tasks).mapInArrow(encoded, "word binary, ids array<int>").toArrow()
@@ -309,12 +359,10 @@ def encode_texts(docs: DataFrame, description: str) -> DataFrame:
                 if len(encoder.ids) > REMEMBERED_WORDS:
                     encoder.forget()
                 sizes, ids, decoded = [0], [], []
-                known, learn = encoder.places.get, encoder.place
-                for text in texts.cast(pa.large_binary()).to_pylist():
-                    words = text.split()
-                    places = [known(word) for word in words]
-                    if None in places:
-                        places = [learn(w) if known(w) is None else known(w) for w in words]
+                split = [text.split() for text in texts.cast(pa.large_binary()).to_pylist()]
+                encoder.learn(list(set().union(*split).difference(encoder.places)))
+                for words in split:
+                    places = [encoder.places[word] for word in words]
                     ids.append(b"".join(map(encoder.ids.__getitem__, places)))
                     sizes.append(len(ids[-1]) // 4)
                     decoded.append(" ".join(filter(None, map(encoder.decoded.__getitem__, places))))

@@ -276,9 +276,9 @@ def test_bpe_equals_tokenizers(spark):
 def test_transducer_holds_exactly_its_words():
     entries = {w.encode(): [n, n + 1][: n % 3] for n, w in enumerate(["a", "ab", "abc", "b", "bc", "xbc", "é", "zab"])}
     built = bpe.Transducer(bpe.Transducer.build(entries).values())
-    assert {w: list(memoryview(built.find(w)).cast("i")) for w in entries} == entries
-    assert all(built.find(w) is None for w in (b"", b"x", b"abcd", b"za"))
-    assert bpe.Transducer(bpe.Transducer.build({}).values()).find(b"a") is None
+    assert [list(memoryview(ids).cast("i")) for ids in built.find(list(entries))] == list(entries.values())
+    assert built.find([b"", b"x", b"abcd", b"za"]) == [None] * 4 and built.find([]) == []
+    assert bpe.Transducer(bpe.Transducer.build({}).values()).find([b"a", b""]) == [None, None]
 
 
 def test_quality_model_learns_an_interaction():
