@@ -149,7 +149,7 @@ def price_rows(new_facts: DataFrame, wh: Warehouse, start: Column | int | None =
 
 
 KEY_MARKS = "_key_marks"
-MARKS_SCHEMA = "table_name string, reserved_through long"
+MARKS_SCHEMA = "table_name string, reserved_through long, days array<date>"
 
 
 def _marks_path(location: str) -> str:
@@ -177,15 +177,27 @@ def reserved_keys(spark: SparkSession, location: str) -> dict[str, int]:
     return marks
 
 
-def reserve_keys(spark: SparkSession, location: str, marks: dict[str, int]) -> None:
-    """Record new high-water marks before any row using the reserved keys is written.
+def loaded_days(spark: SparkSession, location: str, price_id: int) -> list | None:
+    """The days that facts with a higher key than ``price_id`` fall on, or None if they were not recorded.
+
+    May name days on which nothing was inserted.
+    """
+    if not path_exists(spark, _marks_path(location)):
+        return None
+    later = spark.read.schema(MARKS_SCHEMA).parquet(_marks_path(location)).where((F.col("table_name") == "crypto_prices") & (F.col("reserved_through") > price_id))
+    unknown, days = later.agg(F.count_if(F.col("days").isNull()), F.array_distinct(F.flatten(F.collect_list("days")))).first()
+    return None if unknown else sorted(days)
+
+
+def reserve_keys(spark: SparkSession, location: str, marks: dict[str, int], days: list) -> None:
+    """Record new high-water marks, and the days of the new facts, before any row using the reserved keys is written.
 
     Reserving first keeps keys unique even if a write that follows dies
     half-way: its partial rows hold keys at or below the new marks, and the
     next load starts above them. Unused reserved keys become gaps. Marks are
     appended, never replaced, so a write cut short leaves the earlier ones.
     """
-    frame = spark.createDataFrame(sorted(marks.items()), MARKS_SCHEMA)
+    frame = spark.createDataFrame([(name, mark, sorted(days)) for name, mark in sorted(marks.items())], MARKS_SCHEMA)
     frame.coalesce(1).write.mode("append").parquet(_marks_path(location))
 
 
@@ -288,6 +300,7 @@ def _load_staged(spark, typed, location, work, loaded_at, first_by_landing, befo
             "coins": marks["coins"] + int(summary["assets"]),
             "crypto_prices": marks["crypto_prices"] + int(summary["candidates"]),
         },
+        days,
     )
     coins = coin_delta(candidates, read_warehouse(spark, location), loaded_at, start=marks["coins"])
     new_coins = 0 if coins.isEmpty() else _append_observed(coins, location, "coins", "coin_key")[0]

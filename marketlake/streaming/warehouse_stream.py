@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.plans.load import QUARANTINE, load_snapshots
+from marketlake.plans.load import QUARANTINE, load_snapshots, loaded_days
 from marketlake.schemas import LANDED_SCHEMA, SNAPSHOT_CSV_COLUMNS
 from marketlake.session import configure, fresh_work_dir
 from marketlake.sources.tables import path_exists, remove_staged, stage
@@ -34,8 +34,10 @@ from marketlake.sources.landing import CSV_OPTIONS
 from marketlake.sources.warehouse import read_warehouse
 
 LATEST_TABLE = "derived/latest_facts"
-HOURLY_TABLE = "derived/hourly_prices"
-COMMITS_TABLE = "derived/_commits"
+HOURLY_TABLE = "derived/hourly_versions"
+COMMITS_TABLE = "derived/_refreshes"
+HOURLY_SCHEMA = "coin_key long, hour timestamp, price_sum double, points long, day date"
+COMMITS_SCHEMA = "version long, watermark long, folded long, days array<date>"
 
 
 def landed_table_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -96,12 +98,12 @@ def refresh_derived(spark: SparkSession, location: str, days: list | None = None
     """Bring the derived tables up to date with every fact not folded in yet.
 
     Facts newer than the committed watermark (``price_id`` grows with load
-    order) are folded into a new version of the newest-facts table, and the
-    days they fall on are recomputed in the hourly table from the stored facts
-    of those days (dynamic partition overwrite; other days stay untouched).
-    The watermark is committed last, so a refresh cut short is simply redone:
-    a version folder without a commit is ignored and recomputing a day is
-    idempotent. ``days`` names further days whose hours may have changed, as
+    order) are looked up on the days that loads have recorded since, and folded
+    into a new version of the newest-facts table. The hours of those days are
+    computed anew from the stored facts, also into a new version; the commit lists
+    the days it holds, and a day counts as its last commit left it. The commit is
+    written last, so a refresh cut short is simply redone: a version without a
+    commit is ignored. ``days`` names further days whose hours may have changed, as
     when a minute row arrives for a fact stored before. Older versions stay, so
     frames read from them keep working; whoever runs the warehouse decides how
     long to keep them. Returns the number of facts folded in.
@@ -115,13 +117,17 @@ def refresh_derived(spark: SparkSession, location: str, days: list | None = None
         remove_staged(spark, work)
 
 
+def _on_days(facts: DataFrame, days: list | None) -> DataFrame:
+    return facts if days is None else facts.where(F.col("snapshot_date").isin(days))
+
+
 def _refresh(spark: SparkSession, location: str, wh, mark: int | None, work: str, touched: list) -> int:
     if mark is None:
         # First refresh: aggregate straight from the whole table, nothing staged.
         new = wh.crypto_prices
     else:
         # Later refreshes: only the facts loaded since, a small table.
-        new = stage(wh.crypto_prices.where(F.col("price_id") > mark), work)
+        new = stage(_on_days(wh.crypto_prices, loaded_days(spark, location, mark)).where(F.col("price_id") > mark), work)
     summary = new.agg(F.max("price_id"), F.count(F.lit(1))).first()
     if summary[0] is None and (mark is None or not touched):
         return 0
@@ -134,23 +140,14 @@ def _refresh(spark: SparkSession, location: str, wh, mark: int | None, work: str
     if folded:
         latest.write.mode("overwrite").parquet(f"{latest_root}/v={top}")
 
-    hourly_path = _table(location, HOURLY_TABLE)
-    if mark is None:
-        rows = _hourly_rows(wh.crypto_prices, wh.time_intervals)
-    else:
-        days = sorted({r[0] for r in new.select("snapshot_date").distinct().collect()} | set(touched))
-        facts = wh.crypto_prices.where(F.col("snapshot_date").isin(days))
-        rows = _hourly_rows(facts, wh.time_intervals)
-    (
-        rows.select("coin_key", "hour", "price_sum", "points", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(hourly_path)
-    )
-    spark.createDataFrame([(top, folded)], "watermark long, folded long").withColumn(
-        "committed_at", F.current_timestamp()
-    ).write.mode("append").parquet(_table(location, COMMITS_TABLE))
+    version = 0 if mark is None else spark.read.parquet(_table(location, COMMITS_TABLE)).agg(F.max("version")).first()[0] + 1
+    changed = None if mark is None else sorted({r[0] for r in new.select("snapshot_date").distinct().collect()} | set(touched))
+    hourly = f"{_table(location, HOURLY_TABLE)}/version={version}"
+    _hourly_rows(_on_days(wh.crypto_prices, changed), wh.time_intervals).write.mode("overwrite").partitionBy("day").parquet(hourly)
+    if changed is None:
+        changed = [r[0] for r in spark.read.schema(HOURLY_SCHEMA).parquet(hourly).select("day").distinct().collect()]
+    commit = spark.createDataFrame([(version, top, folded, changed)], COMMITS_SCHEMA).withColumn("committed_at", F.current_timestamp())
+    commit.write.mode("append").parquet(_table(location, COMMITS_TABLE))
     return folded
 
 
@@ -163,8 +160,16 @@ def read_latest_facts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_hourly(spark: SparkSession, location: str) -> DataFrame:
-    """Per-asset hourly price sums and counts, as of the last completed refresh."""
-    return spark.read.parquet(_table(location, HOURLY_TABLE))
+    """Per-asset hourly price sums and counts, as of the last completed refresh.
+
+    The frame keeps reading the versions that are valid now, whatever is refreshed later.
+    """
+    commits = spark.read.parquet(_table(location, COMMITS_TABLE))
+    valid = commits.select("version", F.explode("days").alias("day")).groupBy("day").agg(F.max("version").alias("version"))
+    # A frame is worked out when it is used, so the list is read here: one row per day.
+    valid = spark.createDataFrame(valid.collect(), "day date, version long")
+    versions = spark.read.schema(f"{HOURLY_SCHEMA}, version long").parquet(_table(location, HOURLY_TABLE))
+    return versions.join(valid, ["day", "version"], "left_semi").drop("version")
 
 
 def load_batch(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 from pathlib import Path
 
 from marketlake.plans import analytics
-from marketlake.plans.load import load_snapshots
+from marketlake.plans.load import load_snapshots, loaded_days
 from marketlake.sources.landing import read_landing_csv
 from marketlake.sources.warehouse import read_warehouse
 from marketlake.streaming import warehouse_stream
@@ -107,3 +108,32 @@ def test_derived_tables_follow_the_warehouse(spark, scratch):
     after = {(r.coin_id, str(r.hour)): r.avg_price_usd for r in hourly.collect()}
     assert hourly_before[("alpha", "2024-12-31 23:00:00")] == 100
     assert after[("alpha", "2024-12-31 23:00:00")] == 102.5
+
+
+def test_frames_read_before_a_refresh_still_run(spark, scratch):
+    landing, location, checkpoint = Path(scratch) / "landing", f"{scratch}/wh", f"{scratch}/ckpt"
+    land_fixture(landing, [0, 1, 2])
+    run_stream(spark, landing, location, checkpoint)
+    frames = [warehouse_stream.streamed_hourly_average(spark, location), warehouse_stream.streamed_latest_prices(spark, location)]
+    before = [normalized_rows(frame.collect()) for frame in frames]
+    land(landing, "late", LATE, time.time())
+    run_stream(spark, landing, location, checkpoint)
+    assert [normalized_rows(frame.collect()) for frame in frames] == before
+    assert normalized_rows(warehouse_stream.streamed_hourly_average(spark, location).collect()) != before[0]
+
+
+def test_refresh_looks_only_at_days_loaded_since(spark, scratch):
+    landing, location = Path(scratch) / "landing", f"{scratch}/wh"
+    land_fixture(landing, [0])
+    load_snapshots(spark, read_landing_csv(spark, str(landing)), location)
+    warehouse_stream.refresh_derived(spark, location)
+    mark = warehouse_stream.committed_watermark(spark, location)
+    assert loaded_days(spark, location, mark) == []
+    for poll in (1, 2):  # two loads without a refresh between them
+        folder = Path(scratch) / f"more{poll}"
+        land_fixture(folder, [poll])
+        load_snapshots(spark, read_landing_csv(spark, str(folder)), location)
+    assert loaded_days(spark, location, mark) == [dt.date(2025, 1, 1)]
+    assert warehouse_stream.refresh_derived(spark, location) == 7
+    hourly = warehouse_stream.streamed_hourly_average(spark, location).collect()
+    assert normalized_rows(hourly) == normalized_rows(analytics.hourly_average_price(read_warehouse(spark, location)).collect())
