@@ -82,11 +82,14 @@ def _sufficient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"query_id": queries[row], "vec_id": candidates[column], "score": scores[row, column]})
 
 
-def _blocks(rows: DataFrame, size: int, name: str, *fields: str) -> tuple[DataFrame, int]:
-    """Pack distinct rows into blocks of about ``size``; returns the blocks and their number. Repeated rows meet in one block."""
-    count = max(1, -(-rows.count() // size))
-    packed = rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(f"{name}_block")).agg(F.collect_set(F.struct(*fields)).alias(name))
-    return packed, count
+def _blocks_needed(rows: DataFrame, size: int) -> int:
+    return max(1, -(-rows.count() // size))
+
+
+def _blocks(rows: DataFrame, count: int, name: str, *fields: str) -> DataFrame:
+    """Pack distinct rows into ``count`` blocks. Repeated rows meet in one block."""
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(f"{name}_block")
+    return rows.groupBy(block).agg(F.collect_set(F.struct(*fields)).alias(name))
 
 
 def _tile_rows(queries: DataFrame, candidates: DataFrame, sizes: tuple[int, int]) -> DataFrame:
@@ -109,17 +112,17 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     known = "vec_id is not null and vector is not null"
     queries = queries.where(known).select("vec_id", "vector").dropDuplicates(["vec_id"])
     vectors = vectors.where(known).select("vec_id", "vector")
-    candidates, n_candidates = _blocks(vectors, BLOCK_VECTORS, "candidate", "vec_id", "vector")
-    asked, n_queries = _blocks(queries, BLOCK_QUERIES, "query", "vec_id", "vector")
+    n_candidates, n_queries = _blocks_needed(vectors, BLOCK_VECTORS), _blocks_needed(queries, BLOCK_QUERIES)
+    candidates = _blocks(vectors, n_candidates, "candidate", "vec_id", "vector")
+    asked = _blocks(queries, n_queries, "query", "vec_id", "vector")
     reported = _tile_rows(asked, candidates, (n_queries, n_candidates)).mapInArrow(lambda b: _best_scores(b, k), "query_id long, score long")
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"))
     cutoffs = (
         reported.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).groupBy("query_id").agg(F.min("score").alias("cutoff"))
     )
-    limited, _ = _blocks(
-        queries.join(cutoffs, queries["vec_id"] == cutoffs["query_id"]), BLOCK_QUERIES, "query", "vec_id", "vector", "cutoff"
-    )
+    known_cutoffs = queries.join(cutoffs, queries["vec_id"] == cutoffs["query_id"])
+    limited = _blocks(known_cutoffs, n_queries, "query", "vec_id", "vector", "cutoff")
     sufficient = _tile_rows(limited, candidates, (n_queries, n_candidates)).mapInArrow(_sufficient, "query_id long, vec_id long, score long")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return sufficient.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
