@@ -1,22 +1,19 @@
-"""Remove passages that already occur earlier in the corpus, by comparing suffixes partitioned by prefix.
-
-Equal windows of words begin suffixes with the same first words. Only equality
-over one window counts, so no suffix tree is built; windows are looked up in a
-set for each prefix:
+"""Remove passages that already occur earlier in the corpus, with suffix trees partitioned by prefix.
 
 1. Content picks an anchor word for every window (the start of the window's
    lowest-hashed run of five words), so equal windows have their anchor at the
    same place. Only about one word in nine is an anchor.
 2. An anchor whose five words occur nowhere else has no equal window and is
    dropped.
-3. The suffixes at the other anchors are range-partitioned by their text. The
+3. The texts at the other anchors are range-partitioned from the anchor on. The
    range bounds are prefixes of whatever length it takes to give every task a
    share that fits its memory, so a frequent phrase spans several tasks.
-4. Each task reads the suffixes of one five-word prefix after the other, in
-   document order, and keeps the text of every window in a set. A window that is
-   already there is a repeat. Longer repeats are unions of such windows. For a
-   prefix that reaches into a neighbouring task, the earliest windows of each
-   part are compared once more.
+4. Each task builds one subtree after the other, for the anchors that share
+   their first five words. Its leaves are the suffixes that start at the windows
+   of these anchors; the common prefixes of neighbours in sorted order give the
+   internal nodes. A node at least one window deep is a repeat, and its leaves are
+   the places where it occurs: all but the earliest go. For a subtree that reaches
+   into a neighbouring task, the earliest places of each part are compared once more.
 """
 
 from __future__ import annotations
@@ -131,7 +128,6 @@ def _suffix_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
                     "doc_id": ids.take(pa.array(at + owner)),
                     "row_key": keys.take(pa.array(at + owner)),
                     "start": low - words.first[owner],
-                    "windows": (high - low + 1).astype(np.int32),
                 }
             )
 
@@ -152,56 +148,67 @@ class _Repeats:
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "row_key", "start", "windows", "open_window"])
 
 
-def _read_prefix(suffixes: list[tuple], window: int, shared: bool, out: _Repeats) -> None:
-    """Find equal windows among the suffixes of one prefix and report all but the earliest.
+def _add_runs(places: list[tuple[tuple, int]], out: _Repeats) -> None:
+    """Report places, joining neighbouring words of one document."""
+    places.sort()
+    begin = 0
+    for i, (owner, start) in enumerate(places):
+        if i + 1 == len(places) or places[i + 1] != (owner, start + 1):
+            out.add(owner, places[begin][1], i + 1 - begin)
+            begin = i + 1
+
+
+def _read_subtree(texts: dict[bytes, set[tuple[tuple, int]]], window: int, shared: bool, out: _Repeats) -> None:
+    """Report all but the earliest place of every node that is at least ``window`` words deep.
 
-    ``suffixes``: (words before the anchor, suffix, owner, start, number of windows).
-    ``shared``: other tasks may hold suffixes of this prefix.
+    ``texts``: the text around an anchor, with its places (owner, start). A text
+    enters the tree once, at its earliest place; at all others it is a repeat.
+    ``shared``: other tasks may hold a part of this subtree.
     """
-    if len(suffixes) == 1 and not shared:
-        return
-    suffixes.sort(key=itemgetter(2, 3))
-    seen: set[bytes] = set()
-    last = None
-    for before, suffix, owner, start, count in suffixes:
-        if (owner, start) == last:
-            continue  # the same document, read twice
-        last = owner, start
-        text = before + suffix
-        ends = list(accumulate([len(word) + 1 for word in text.split(b" ")]))
-        begin, run = 0, 0
-        for i in range(count):
-            passage = text[begin : ends[i + window - 1]]
-            begin = ends[i]
-            if passage in seen:
-                run += 1
-                continue
-            seen.add(passage)
-            if run:
-                out.add(owner, start + i - run, run)
-                run = 0
-            if shared:
-                out.add(owner, start + i, 1, passage)
-        if run:
-            out.add(owner, start + count - run, run)
+    leaves = []
+    for text, places in texts.items():
+        ends = list(accumulate([len(word) + 1 for word in text[:-1].split(b" ")]))
+        count = len(ends) - window + 1
+        earliest = min(places)
+        for owner, start in places:
+            if (owner, start) != earliest:
+                out.add(owner, start, count)
+        if shared or len(texts) > 1:
+            owner, start = earliest
+            begins = [0, *ends[: count - 1]]
+            leaves += [(text[a:], b - a, (owner, start + i)) for i, (a, b) in enumerate(zip(begins, ends[window - 1 :]))]
+    leaves.sort(key=itemgetter(0))
+    repeats, at = [], 0
+    while at < len(leaves):
+        suffix, depth, earliest = leaves[at]
+        node = suffix[:depth]
+        at += 1
+        while at < len(leaves) and leaves[at][0].startswith(node):
+            place = leaves[at][2]
+            repeats.append(max(place, earliest))
+            earliest = min(place, earliest)
+            at += 1
+        if shared:
+            out.add(*earliest, 1, node)
+    _add_runs(repeats, out)
 
 
 def _repeat_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Find the repeats in one sorted range of suffixes, one prefix after the other."""
-    out, suffixes, prefix, opening = _Repeats(), [], b"", True
+    """Find the repeats in one sorted range of suffixes, one subtree after the other."""
+    out, texts, prefix, opening = _Repeats(), {}, b"", True
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("before", "suffix", "doc_id", "row_key", "start", "windows")]
-        for before, suffix, doc_id, row_key, start, count in zip(*columns):
-            if not suffixes or not suffix.startswith(prefix):
-                if suffixes:
-                    _read_prefix(suffixes, window, opening, out)
+        columns = [batch.column(c).to_pylist() for c in ("before", "suffix", "doc_id", "row_key", "start")]
+        for before, suffix, doc_id, row_key, start in zip(*columns):
+            if not texts or not suffix.startswith(prefix):
+                if texts:
+                    _read_subtree(texts, window, opening, out)
                     opening = False
-                suffixes, prefix = [], b" ".join(suffix.split(b" ", PREFIX_WORDS)[:PREFIX_WORDS]) + b" "
-            suffixes.append((before, suffix, (doc_id, row_key), start, count))
+                texts, prefix = {}, b" ".join(suffix.split(b" ", PREFIX_WORDS)[:PREFIX_WORDS]) + b" "
+            texts.setdefault(before + suffix, set()).add(((doc_id, row_key), start))
         if len(out.rows) > 20_000:
             yield out.batch()
-    if suffixes:
-        _read_prefix(suffixes, window, True, out)
+    if texts:
+        _read_subtree(texts, window, True, out)
     yield out.batch()
 
 
@@ -249,7 +256,7 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     )
     suffixes = kept.join(shared, "place").mapInArrow(
         lambda b: _suffix_rows(b, window),
-        "suffix binary, before binary, doc_id long, row_key long, start long, windows int",
+        "suffix binary, before binary, doc_id long, row_key long, start long",
     )
     return (
         suffixes.repartitionByRange("suffix", "doc_id", "row_key", "start")
