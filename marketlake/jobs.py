@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import analytics, landing_reports, markets, payload_jobs, reports
 from marketlake.plans.archive import write_archive
+from marketlake.plans.known_prices import prices_as_known as known_prices
 from marketlake.plans.repair import repair_warehouse
+from marketlake.plans.restatement import restate_facts
 from marketlake.plans.sql import DAILY_ASSET_SUMMARY, run_sql
 from marketlake.session import configure, fresh_work_dir
 from marketlake.sources.landing import read_landed_table
@@ -130,6 +132,10 @@ def market_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.market_dominance(_wh(spark, data_dir))
 
 
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.market_index(_wh(spark, data_dir))
+
+
 def asset_risk_report(spark: SparkSession, data_dir: str, reference: str = DEFAULT_COIN) -> DataFrame:
     return markets.asset_risk_report(_wh(spark, data_dir), reference)
 
@@ -213,6 +219,16 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_reports.ignored_corrections(_landed(spark, data_dir), _wh(spark, data_dir))
 
 
+def prices_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    return known_prices(_landed(spark, data_dir))
+
+
+def warehouse_restatement(spark: SparkSession, data_dir: str, restated_dir: str | None = None) -> DataFrame:
+    """Write the facts with later corrections applied (to a new folder below the checkpoint root by default) and return them read back."""
+    target = restated_dir or fresh_work_dir(spark, "restated")
+    return restate_facts(spark, _landed(spark, data_dir), _wh(spark, data_dir), target).facts
+
+
 def coin_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_reports.coin_activity_span(_landed(spark, data_dir))
 

@@ -1,4 +1,4 @@
-"""Hourly views of the market: each asset's share of it and each asset's risk.
+"""Hourly views of the market: each asset's share of it, each asset's risk and one index of all.
 
 Facts are reduced to one row per asset and hour before anything is joined or
 ordered, so an asset polled every few seconds costs no more than another one.
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from marketlake.functions.parsing import hour_bucket
 from marketlake.sources.warehouse import Warehouse
 
+INDEX_MEMBERS = 50
+INDEX_START = 100.0
+
 
 def last_of_hour(wh: Warehouse, value: str, where: Column) -> DataFrame:
     """Each asset's last ``value`` of every clock hour (coin_id, name, coin_key, hour, value), among facts that satisfy ``where``.
@@ -74,3 +77,42 @@ def asset_risk_report(wh: Warehouse, reference: str) -> DataFrame:
         )
         .drop("coin_key")
     )
+
+
+def _hourly_closes(wh: Warehouse) -> DataFrame:
+    """Price and cap of each asset's last fact of every clock hour (coin_id, hour, price, cap)."""
+    facts = wh.crypto_prices.where(F.col("price_usd") > 0).select("coin_key", "time_key", "price_id", "price_usd", "market_cap")
+    timed = facts.join(wh.time_intervals.select("time_key", "timestamp"), "time_key")
+    last = F.max(F.struct("timestamp", "price_id", "price_usd", "market_cap")).alias("last")
+    hourly = timed.groupBy("coin_key", hour_bucket("timestamp").alias("hour")).agg(last)
+    # An asset stored under two keys still has one close.
+    closes = hourly.join(wh.coins.select("coin_key", "coin_id"), "coin_key").groupBy("coin_id", "hour").agg(F.max("last").alias("last"))
+    return closes.select("coin_id", "hour", F.col("last.price_usd").cast("double").alias("price"), F.col("last.market_cap").alias("cap"))
+
+
+def market_index(wh: Warehouse, members: int = INDEX_MEMBERS) -> DataFrame:
+    """The market as one price per hour, starting at 100: (hour, members, index_value).
+
+    Every hour moves the index by the mean price change since the hour before that has
+    data, weighted by the caps of that earlier hour. Only assets with a price in both
+    hours count, and of these the ``members`` largest, so listings and delistings don't
+    move it. An hour without such assets leaves it unchanged.
+    """
+    closes = _hourly_closes(wh)
+    # One row per hour of the whole history: few enough to be ordered in one task.
+    in_order = Window.orderBy("hour")
+    hours = closes.select("hour").distinct().withColumn("hour_before", F.lag("hour").over(in_order))
+    own = Window.partitionBy("coin_id").orderBy("hour")
+    moves = closes.select("coin_id", "hour", "price", *(F.lag(c).over(own).alias(f"{c}_before") for c in ("hour", "price", "cap")))
+    largest = Window.partitionBy("hour").orderBy(F.desc("cap_before"), "coin_id")
+    chosen = (
+        moves.where(F.col("cap_before") > 0)
+        .join(hours, ["hour", "hour_before"])
+        .withColumn("place", F.row_number().over(largest))
+        .where(F.col("place") <= members)
+    )
+    weight = F.col("cap_before").cast("double")
+    change = F.sum(weight * F.col("price") / F.col("price_before")) / F.sum(weight)
+    changes = chosen.groupBy("hour").agg(F.count("*").alias("members"), change.alias("change"))
+    value = INDEX_START * F.product(F.coalesce("change", F.lit(1.0))).over(in_order)
+    return hours.join(changes, "hour", "left").select("hour", F.coalesce("members", F.lit(0)).alias("members"), value.alias("index_value"))

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketlake.plans.markets import asset_risk_report, market_dominance
+from marketlake.plans.markets import asset_risk_report, market_dominance, market_index
 from marketlake.plans.reports import price_history_page
 from marketlake.schemas import WAREHOUSE_SCHEMAS
 from marketlake.sources.warehouse import Warehouse
@@ -94,3 +94,28 @@ def test_history_page_by_hand(spark):
         ("history", 10, "$3.00", None, "$1.50B", None),
     ]
     assert price_history_page(wh, "nobody's").count() == price_history_page(wh, "d").count() == 0
+
+
+INDEX_FACTS = [
+    (0, 5, 10, 300), (1, 5, 2, 100), (2, 5, 7, None),  # no cap: no member of the next hour
+    (0, 65, 11, 400), (1, 70, 9, 1), (1, 70, 4, 100), (2, 65, 70, 900),  # stored twice: the later write counts
+    (3, 65, 5, 10_000),  # newly listed: counts from the next hour on
+    (3, 250, 10, 1), (2, 250, 70, 900),  # hours without data are skipped, and 0 and 1 have left
+    (1, 310, 1, 5),  # no asset has a price in both hours
+]
+
+
+def test_index_by_hand(spark):
+    got = [(r.hour.hour, r.members, pytest.approx(r.index_value)) for r in market_index(warehouse(spark, INDEX_FACTS)).orderBy("hour").collect()]
+    second = 100 * (300 * 11 / 10 + 100 * 4 / 2) / 400
+    fourth = second * (10_000 * 10 / 5 + 900 * 1) / 10_900
+    assert got == [(0, 0, 100), (1, 2, second), (4, 2, fourth), (5, 0, fourth)]
+
+
+def test_index_keeps_the_largest_and_ignores_the_scale_of_caps(spark):
+    got = market_index(warehouse(spark, INDEX_FACTS), members=1).orderBy("hour").collect()
+    assert [r.index_value for r in got] == pytest.approx([100, 110, 220, 220])
+    scaled = [(coin, m, price, None if cap is None else cap * 7) for coin, m, price, cap in INDEX_FACTS]
+    plain, large = ([r.index_value for r in market_index(warehouse(spark, f)).orderBy("hour").collect()] for f in (INDEX_FACTS, scaled))
+    assert plain == pytest.approx(large)
+    assert market_index(warehouse(spark, INDEX_FACTS, coins=())).count() == 0
