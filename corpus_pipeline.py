@@ -19,11 +19,24 @@ from marketlake.session import configure, fresh_work_dir
 from marketlake.sources.tables import stage, table_path
 
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Further columns of ``docs`` in one struct, so that no computed column can replace them."""
+    extra = [F.col(f"`{c}`") for c in docs.columns if c not in DOCUMENT_COLUMNS]
+    return docs.select(*(c for c in docs.columns if c in DOCUMENT_COLUMNS), F.struct(*extra).alias("__extra")) if extra else docs
+
+
+def _unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(c if c in DOCUMENT_COLUMNS else F.col("__extra").getField(c).alias(c) for c in columns))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     model = quality_gam.train_quality_model(docs, labels)
-    return quality_gam.score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    return _unpacked(quality_gam.score_quality(_packed(docs), model).where("predicted = 1"), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,20 +54,20 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur earlier; documents of nothing else go. Texts without such passages stay as they are."""
-    cut = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    cut = remove_repeated_passages(_packed(docs)).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return _unpacked(cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")), docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat, keep or drop documents so that every source meets its target; the last one taken of a source is cut to fit."""
-    mixed = mix_sources(docs)
+    mixed = mix_sources(_packed(docs))
     epochs = F.floor(F.col("taken") / F.greatest("size", F.lit(1)))
     parts = F.concat(F.array_repeat("size", epochs.cast("int")), F.array(F.col("taken") - epochs * F.col("size")))
     rows = mixed.withColumn("part", F.explode(parts)).where("part > 0")
     leading = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("part").cast("int")), " ")
     text = F.when(F.col("part") < F.col("size"), leading).otherwise(F.col("text"))
-    return rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return _unpacked(rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
