@@ -18,6 +18,7 @@ from marketlake.schemas import PAYLOAD_SCHEMA
 from marketlake.session import configure, fresh_work_dir
 from marketlake.sources.tables import remove_staged, stage
 from marketlake.sources.payloads import unparseable_replies
+from marketlake.streaming.warehouse_stream import own_quarantine
 
 
 def payload_table_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,14 +33,16 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing_dir
     """Write one micro-batch of replies as landed files (the stream's ``foreachBatch`` body).
 
     Rewriting a minute's file is idempotent, so replaying a batch after a
-    failure lands the same files again.
+    failure lands the same files again. Broken replies are set aside by batch, so a
+    replay replaces them too.
     """
     spark = configure(batch.sparkSession)
     work = fresh_work_dir(spark, "payload-batch")
     batch = stage(batch, work)
     broken = unparseable_replies(batch)
     if broken.limit(1).count():
-        broken.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine_dir)
+        writer = broken.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id").parquet(quarantine_dir)
     write_landing_files(landing_snapshots(batch), landing_dir)
     remove_staged(spark, work)
 
@@ -53,6 +56,7 @@ def start_landing_stream(
 ) -> StreamingQuery:
     """Start writing landed files from a stream of saved replies (default trigger: every five minutes)."""
     spark = configure(payloads.sparkSession)
+    quarantine_dir = own_quarantine(quarantine_dir, checkpoint_dir)
 
     def body(batch: DataFrame, batch_id: int) -> None:
         land_batch(spark, batch, batch_id, landing_dir, quarantine_dir)

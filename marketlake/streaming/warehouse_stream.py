@@ -159,17 +159,22 @@ def read_latest_facts(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{_table(location, LATEST_TABLE)}/v={mark}")
 
 
+def newest_versions(versions: DataFrame, commits: DataFrame) -> DataFrame:
+    """The rows of ``versions`` (day, version, ...) that hold: of each day, those of the last commit (version, days) that names it."""
+    valid = commits.select("version", F.explode("days").alias("day")).groupBy("day").agg(F.max("version").alias("version"))
+    # A frame is worked out when it is used, so the list is read here: one row per day.
+    valid = versions.sparkSession.createDataFrame(valid.collect(), "day date, version long")
+    return versions.join(valid, ["day", "version"], "left_semi")
+
+
 def read_hourly(spark: SparkSession, location: str) -> DataFrame:
     """Per-asset hourly price sums and counts, as of the last completed refresh.
 
     The frame keeps reading the versions that are valid now, whatever is refreshed later.
     """
     commits = spark.read.parquet(_table(location, COMMITS_TABLE))
-    valid = commits.select("version", F.explode("days").alias("day")).groupBy("day").agg(F.max("version").alias("version"))
-    # A frame is worked out when it is used, so the list is read here: one row per day.
-    valid = spark.createDataFrame(valid.collect(), "day date, version long")
     versions = spark.read.schema(f"{HOURLY_SCHEMA}, version long").parquet(_table(location, HOURLY_TABLE))
-    return versions.join(valid, ["day", "version"], "left_semi").drop("version")
+    return newest_versions(versions, commits).drop("version")
 
 
 def load_batch(
@@ -194,6 +199,11 @@ def load_batch(
     return result.counts()
 
 
+def own_quarantine(base: str, checkpoint_dir: str) -> str:
+    """The quarantine below ``base`` of one checkpoint, since batches are numbered per checkpoint."""
+    return f"{base.rstrip('/')}/stream={sha256(checkpoint_dir.encode()).hexdigest()[:16]}"
+
+
 def start_warehouse_stream(
     landed: DataFrame,
     location: str,
@@ -210,9 +220,7 @@ def start_warehouse_stream(
     catch-up run that stops when the landed files are consumed).
     """
     spark = configure(landed.sparkSession)
-    # Batches are numbered per checkpoint, so each checkpoint has a quarantine of its own.
-    base = quarantine_location or f"{location.rstrip('/')}/stream_quarantine"
-    quarantine = f"{base}/stream={sha256(checkpoint_dir.encode()).hexdigest()[:16]}"
+    quarantine = own_quarantine(quarantine_location or f"{location.rstrip('/')}/stream_quarantine", checkpoint_dir)
 
     def body(batch: DataFrame, batch_id: int) -> None:
         load_batch(spark, batch, batch_id, location, on_invalid, quarantine, derived)

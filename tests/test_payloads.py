@@ -9,6 +9,7 @@ from decimal import Decimal
 from marketlake.plans import payload_jobs
 from marketlake.schemas import PAYLOAD_SCHEMA
 from marketlake.sources.payloads import flatten_payloads, payload_field_gaps, unparseable_replies
+from marketlake.streaming import payload_stream
 
 T0 = dt.datetime(2025, 1, 1, 0, 5, 9, 750000)
 
@@ -168,3 +169,11 @@ def test_replies_to_files_to_warehouse_round_trip(spark, scratch):
 
     assert facts(via_files) == facts(direct)
     assert len(facts(direct)) == 4
+
+
+def test_replayed_replies_are_set_aside_once(spark, scratch):
+    for _ in range(2):
+        payload_stream.land_batch(spark, sample(spark), 7, f"{scratch}/landing", f"{scratch}/aside")
+    payload_stream.land_batch(spark, sample(spark), 8, f"{scratch}/landing", f"{scratch}/aside")
+    aside = spark.read.parquet(f"{scratch}/aside").select("batch_id", "payload_id").collect()
+    assert sorted(map(tuple, aside)) == [(7, 3), (7, 4), (8, 3), (8, 4)]
