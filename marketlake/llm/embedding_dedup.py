@@ -3,12 +3,14 @@
 A fast Hadamard rotation with random signs turns a vector so that its largest
 coordinate names the nearest of 2d axis directions. Two such directions form a
 bucket of one hash table. A vector is filed in its own bucket and in those next
-closest to it, for each table. Candidates are pairs of which one vector's own
-bucket is among the other's buckets; their cosine is then computed exactly. At a
-cosine of 0.93 and 64 dimensions, a pair is missed with a chance of about 4e-5.
-
-Pairs are counted, not listed: the tile of a pair's first common bucket adds it
-to both vectors' link counts and reports a spanning forest of its links.
+closest to it, for each table. Candidates are pairs that share a bucket; their
+cosine is then computed exactly. At a cosine of 0.93 and 64 dimensions, a pair is
+missed with a chance of about 6e-5.
+
+Buckets are formed from ids alone. Only members of buckets with company are sent
+on with their vectors, in the precision in which these are stored. Pairs are
+counted, not listed: the tile of a pair's first common bucket adds it to both
+vectors' link counts and reports a spanning forest of its links.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from marketlake.session import fresh_work_dir
 from marketlake.sources.tables import stage
 
 MIN_COSINE = 0.93
-TABLES, PROBES, TURNS = 8, 4, 3
+TABLES, PROBES, TURNS = 4, 5, 3
 BLOCK_VECTORS = 1_024
 
 
@@ -70,44 +72,45 @@ def _rows(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
-def _bucket_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every vector once per bucket, with its unit vector and all its buckets."""
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
+    # A power of two brings the largest component near 1 without rounding.
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+    return vectors / np.linalg.norm(vectors, axis=1)[:, None]
+
+
+def _hashed(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[pa.RecordBatch]:
+    """Every vector once, as bytes of ``kind``, with its buckets by table and probe."""
     for batch in batches:
         sizes = batch.column("vector").value_lengths().to_numpy()
         for size in np.unique(sizes):
             for at in range(0, int((sizes == size).sum()), 1_000):
                 rows = np.flatnonzero(sizes == size)[at : at + 1_000]
                 part = batch.take(pa.array(rows))
-                vectors = part.column("vector").flatten().to_numpy().reshape(len(rows), int(size))
-                # A power of two brings the largest component near 1 without rounding.
-                vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
-                unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
-                own = buckets(unit)
-                repeat = pa.array(np.repeat(np.arange(len(rows)), TABLES * PROBES))
+                vectors = part.column("vector").flatten().to_numpy().reshape(len(rows), int(size)).astype(kind)
+                own = buckets(_unit(vectors)).reshape(len(rows), -1)
                 yield pa.record_batch(
                     {
-                        "label": part.column("label").take(repeat),
-                        "size": np.full(len(repeat), size, np.int32),
-                        "hash_table": np.tile(np.repeat(np.arange(TABLES, dtype=np.int32), PROBES), len(rows)),
-                        "bucket": own.ravel(),
-                        "vec_id": part.column("vec_id").take(repeat),
-                        "copies": part.column("copies").take(repeat),
-                        "unit": pa.array([v.tobytes() for v in unit], pa.binary()).take(repeat),
-                        "buckets": pa.array([b.tobytes() for b in own.astype(np.int32)], pa.binary()).take(repeat),
+                        "label": part.column("label"),
+                        "size": np.full(len(rows), size, np.int32),
+                        "vec_id": part.column("vec_id"),
+                        "copies": part.column("copies"),
+                        "bytes": pa.array([v.tobytes() for v in vectors], pa.binary()),
+                        "buckets": pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * own.shape[1]), pa.array(own.ravel())),
+                        "codes": pa.array([b.tobytes() for b in own.astype(np.int32)], pa.binary()),
                     }
                 )
 
 
 def _meeting_place(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Table and bucket where pairs meet first: the own bucket of one, if the other is filed there too, else that of the other."""
-    first = (one[:, :, :1] == other).any(axis=2)
-    second = (other[:, :, :1] == one).any(axis=2)
-    table = (first | second).argmax(axis=1)
+    """First table in which pairs share a bucket, and the lowest bucket that they share there."""
+    common = (one[:, :, :, None] == other[:, :, None, :]).any(axis=3)
+    table = common.any(axis=2).argmax(axis=1)
     row = np.arange(len(table))
-    return table, np.where(first[row, table], one[row, table, 0], other[row, table, 0])
+    return table, np.where(common[row, table], one[row, table], np.iinfo(np.int32).max).min(axis=1)
 
 
-def _tile_links(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
+def _tile_links(batches: Iterator[pa.RecordBatch], min_cosine: float, kind: type) -> Iterator[pa.RecordBatch]:
     """Per tile, (a, b, links): links found for vector a, and b, a vector that the tile's links reach it from."""
     for tile in whole_tiles(batches):
         n = tile.num_rows
@@ -116,14 +119,14 @@ def _tile_links(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterato
         order = np.argsort(tile.column("vec_id").to_numpy(), kind="stable")
         tile = tile.take(pa.array(order))
         ids, copies, block = (tile.column(c).to_numpy() for c in ("vec_id", "copies", "own_block"))
-        unit = _rows(tile.column("unit"), np.float64)
+        unit = _unit(_rows(tile.column("bytes"), kind))
         near = np.triu(unit @ unit.T >= min_cosine, 1)
         if block.min() != block.max():
             near &= block[:, None] != block[None, :]
         one, other = np.nonzero(near)
         if not len(one):
             continue
-        own = _rows(tile.column("buckets"), np.int32).reshape(n, TABLES, PROBES)
+        own = _rows(tile.column("codes"), np.int32).reshape(n, TABLES, PROBES)
         here = np.zeros(len(one), bool)
         for at in range(0, len(one), 100_000):
             part = slice(at, at + 100_000)
@@ -165,19 +168,26 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     same = ["label", "vector"]
     distinct = stage(rows.where("vector is not null").groupBy(*same).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), f"{work}/distinct")
 
-    kind = dict(vectors.dtypes)["label"]
-    filed = distinct.mapInArrow(
-        _bucket_rows,
-        f"label {kind}, size int, hash_table int, bucket long, vec_id long, copies long, unit binary, buckets binary",
-    )
-    place = ["label", "size", "hash_table", "bucket"]
-    filed = stage(filed.withColumn("place", F.xxhash64(*place)).drop("label", "size"), f"{work}/filed")
+    types = dict(vectors.dtypes)
+    kind = np.float32 if types["embedding"] == "array<float>" else np.float64
+    hashed = stage(
+        distinct.mapInArrow(
+            lambda b: _hashed(b, kind),
+            f"label {types['label']}, size int, vec_id long, copies long, bytes binary, buckets array<long>, codes binary",
+        ),
+        f"{work}/hashed",
+    ).withColumn("content", F.xxhash64("label", "bytes"))
+    filed = hashed.select("vec_id", "content", "label", "size", F.posexplode("buckets").alias("probe", "bucket"))
+    filed = filed.withColumn("hash_table", F.floor(F.col("probe") / PROBES).cast("int"))
+    filed = filed.select("vec_id", "content", "hash_table", "bucket", F.xxhash64("label", "size", "hash_table", "bucket").alias("place"))
     crowds = filed.groupBy("place").agg(F.count("*").alias("n")).where("n > 1").select("place", F.ceil(F.col("n") / BLOCK_VECTORS).alias("blocks"))
     links = stage(
         in_tiles(filed.join(crowds, "place"), "vec_id", "place", "blocks")
+        .join(hashed.select("vec_id", "content", "copies", "bytes", "codes"), ["vec_id", "content"])
+        .drop("content")
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(lambda b: _tile_links(b, min_cosine), "a long, b long, links long"),
+        .mapInArrow(lambda b: _tile_links(b, min_cosine, kind), "a long, b long, links long"),
         f"{work}/links",
     )
     counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("links"))

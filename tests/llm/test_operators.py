@@ -14,7 +14,7 @@ from corpus_pipeline import keep_one_of_near_duplicates
 from marketlake.llm import bpe, quality_gam, topk_search
 from marketlake.llm.chat_perspectives import rotate_perspectives
 from marketlake.llm.components import connected_components
-from marketlake.llm.embedding_dedup import near_duplicate_vectors
+from marketlake.llm.embedding_dedup import MIN_COSINE, buckets, near_duplicate_vectors
 from marketlake.llm.html_content import extract_main_text, main_text
 from marketlake.llm.mixing import mix_sources
 from marketlake.llm.queries import tokenizer_description
@@ -63,6 +63,20 @@ def test_near_duplicate_vectors(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in got if r.vec_id in root and r.n_links) == [w for w in want if w[1]]
     assert all(r.kept == (r.vec_id == r.component_id) for r in got if r.vec_id is not None)
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+    # Stored as single precision, the same values give the same links.
+    single = table.where("vec_id < 2000").selectExpr("vec_id", "cast(embedding AS array<float>) AS embedding", "label")
+    assert sorted(near_duplicate_vectors(single).collect()) == sorted(r for r in got if r.vec_id is not None and r.vec_id < 2000)
+
+
+def test_vectors_at_the_least_cosine_share_a_bucket():
+    rng = np.random.default_rng(4)
+    one, off = rng.normal(size=(2, 20_000, 64))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    off -= (one * off).sum(axis=1)[:, None] * one
+    off /= np.linalg.norm(off, axis=1)[:, None]
+    here, there = buckets(one), buckets(MIN_COSINE * one + math.sqrt(1 - MIN_COSINE**2) * off)
+    shared = (here[:, :, :, None] == there[:, :, None, :]).any(axis=(1, 2, 3))
+    assert shared.mean() >= 0.9995
 
 
 def test_near_duplicates_are_told_apart_by_id_and_text(spark):
