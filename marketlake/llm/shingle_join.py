@@ -9,8 +9,8 @@
    A bit of the signature is the parity of the shingles hashed to it, so the
    number of differing bits bounds the number of differing shingles from below
    and the overlap from above. Pairs that pass are joined to candidate groups.
-3. Each candidate's shingle set goes once to its group, where sorted-array
-   intersection decides exactly which pairs link.
+3. Each candidate's shingle set is computed once and goes to the tiles of its
+   group, where sorted-array intersection decides exactly which pairs link.
 
 A tile reports the links of a spanning forest, never all its pairs: a pair is
 left out only when other links already connect it. Cells and groups that are
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
-from marketlake.llm.tiles import in_tiles, link_batch, whole_tiles
+from marketlake.llm.tiles import in_tiles, link_batch, tile_list, whole_tiles
 from marketlake.llm.words import Words, mix, runs_of, split_words, text_slices
 from marketlake.session import fresh_work_dir
 from marketlake.sources.tables import stage
@@ -148,7 +148,7 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets, first = shingle_sets(split_words(texts, fold_case=True))
             rows = [sets[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
             yield pa.record_batch(
-                {"tile": batch.column("tile").slice(at, to - at), "doc_id": batch.column("doc_id").slice(at, to - at), "shingles": pa.array(rows, pa.binary())}
+                {"tiles": batch.column("tiles").slice(at, to - at), "doc_id": batch.column("doc_id").slice(at, to - at), "shingles": pa.array(rows, pa.binary())}
             )
 
 
@@ -214,13 +214,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     weights = candidates.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
-    grouped = in_tiles(
-        candidates.join(weights, "component").select(F.col("node").alias("doc_id"), "component", "blocks"), "doc_id", "component", "blocks"
-    )
+    grouped = candidates.join(weights, "component").select(F.col("node").alias("doc_id"), tile_list("node", "component", "blocks").alias("tiles"))
     links = (
         docs.select("doc_id", "text")
         .join(grouped, "doc_id")
-        .mapInArrow(_set_rows, "tile long, doc_id long, shingles binary")
+        .mapInArrow(_set_rows, "tiles array<long>, doc_id long, shingles binary")
+        .select(F.explode("tiles").alias("tile"), "doc_id", "shingles")
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(_exact_links, "a long, b long")

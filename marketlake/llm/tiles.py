@@ -6,22 +6,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def in_tiles(rows: DataFrame, row_id: str, group: str, blocks: str) -> DataFrame:
-    """Replace ``group`` and ``blocks`` by tile and own_block.
+def tile_list(row_id: str, group: str, blocks: str) -> Column:
+    """All tiles of a row whose ``group`` is cut into ``blocks``: one for its own block with each block, so any two rows of the group meet."""
+    own = F.pmod(F.xxhash64(row_id), F.col(blocks))
+    others = F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
+    return F.transform(others, lambda other: F.xxhash64(F.col(group), F.least(own, other), F.greatest(own, other)))
+
 
-    A group of one block is one tile; a group of more blocks has a tile for every
-    pair of blocks, so any two of its rows meet, and a tile for every block alone.
-    """
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+def in_tiles(rows: DataFrame, row_id: str, group: str, blocks: str) -> DataFrame:
+    """Replace ``group`` and ``blocks`` by own_block and tile, with one row for each tile of a row."""
     return (
         rows.withColumn("own_block", F.pmod(F.xxhash64(row_id), F.col(blocks)))
-        .withColumn("other_block", other)
-        .withColumn("tile", F.xxhash64(group, F.least("own_block", "other_block"), F.greatest("own_block", "other_block")))
-        .drop("other_block", group, blocks)
+        .withColumn("tile", F.explode(tile_list(row_id, group, blocks)))
+        .drop(group, blocks)
     )
 
 
