@@ -9,8 +9,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_near_duplicates
+
 from marketlake.llm import bpe, quality_gam, topk_search
 from marketlake.llm.chat_perspectives import rotate_perspectives
 from marketlake.llm.components import connected_components
@@ -139,6 +141,28 @@ def test_top_k(spark, monkeypatch):
     assert topk_search.top_k(vectors.limit(0), vectors).count() == 0
 
 
+def test_top_k_tiles_stay_close_to_the_size_of_the_vectors(spark, monkeypatch):
+    sent, pair = [], topk_search._tile_rows
+
+    def measured(*args):
+        tiles = pair(*args)
+        sent.append(tiles.select(F.sum(F.length(F.to_json(F.struct("query", "candidate"))))).first()[0])
+        return tiles
+
+    monkeypatch.setattr(topk_search, "_tile_rows", measured)
+    vector = F.transform(F.sequence(F.lit(1), F.lit(16)), lambda i: F.pmod(F.xxhash64("id", i), F.lit(200)) - 100)
+    vectors = spark.range(12_000).select(F.col("id").alias("vec_id"), vector.alias("vector"))
+    found = topk_search.top_k(vectors.where("vec_id % 4 = 0"), vectors)
+    assert found.count() == 5 * 3_000
+    assert len(sent) == 2 and max(sent) < 15_000 * 16 * 8
+
+
+def test_top_k_reports_few_of_many_equal_candidates(spark):
+    vectors = spark.range(3_000).select(F.col("id").alias("vec_id"), F.array(F.lit(2**40), F.lit(-3)).alias("vector"))
+    found = topk_search.top_k(vectors.where("vec_id in (0, 2999)"), vectors, k=2).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(0, 1), (0, 2), (2999, 0), (2999, 1)]
+
+
 def perspectives_directly(turns):
     records = {}
     for conv in {t[0] for t in turns}:
