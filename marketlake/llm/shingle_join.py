@@ -35,6 +35,7 @@ from marketlake.sources.tables import stage
 SHINGLE_WORDS = 5
 LINK_PERCENT = 80
 SIGNATURE_BITS = 512
+SIGNATURES_AT_ONCE = 512
 CELLS, CELL_MINIMA = 39, 3
 BLOCK_DOCUMENTS = 4_096
 BLOCK_SHINGLES = 4_000_000
@@ -63,10 +64,15 @@ def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def signatures(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One row of bytes per set: bit i is the parity of the shingles hashed to i."""
-    texts = len(first) - 1
-    owner = np.repeat(np.arange(texts), np.diff(first))
-    bits = np.bincount(owner * SIGNATURE_BITS + (sets % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=texts * SIGNATURE_BITS)
-    return np.packbits((bits & 1).astype(np.uint8).reshape(texts, SIGNATURE_BITS), axis=1)
+    marks = np.zeros((len(first) - 1, SIGNATURE_BITS // 8), np.uint8)
+    for at in range(0, len(marks), SIGNATURES_AT_ONCE):
+        bounds = first[at : at + SIGNATURES_AT_ONCE + 1]
+        texts = len(bounds) - 1
+        place = np.repeat(np.arange(texts) * SIGNATURE_BITS, np.diff(bounds))
+        place += (sets[bounds[0] : bounds[-1]] % np.uint64(SIGNATURE_BITS)).astype(np.int64)
+        bits = np.bincount(place, minlength=texts * SIGNATURE_BITS)
+        marks[at : at + texts] = np.packbits((bits & 1).astype(np.uint8).reshape(texts, SIGNATURE_BITS), axis=1)
+    return marks
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +133,7 @@ def _binary_rows(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
     width = np.dtype(dtype).itemsize
     values = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    return np.frombuffer(values.tobytes(), dtype), (offsets - offsets[0]) // width
+    return values.view(dtype), (offsets - offsets[0]) // width
 
 
 def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

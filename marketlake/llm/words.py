@@ -2,7 +2,7 @@
 
 Words are maximal runs of bytes other than space and the control characters
 tab to carriage return; every other character is part of a word, unchanged.
-Texts are handled a few megabytes at a time, so memory follows the longest
+Texts are handled half a megabyte at a time, so memory follows the longest
 text, not the batch.
 """
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 

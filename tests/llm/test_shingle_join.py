@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from marketlake.llm import shingle_join
 from marketlake.llm.shingle_join import near_duplicate_groups
@@ -72,3 +76,25 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == [
         ("4", 2, "4"), ("4", 2, "4"), ("None", 1, "None"), ("None", 2, "4")
     ]
+
+
+def test_memory_for_shingles_follows_a_slice_not_the_batch():
+    # Texts made up for the test.
+    texts = pa.array([" ".join(f"w{(i * 7919 + j) % 99_991}" for j in range(400)) for i in range(2_000)])
+    batch = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
+    tracemalloc.start()
+    rows = sum(out.num_rows for out in shingle_join._outlines(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 40_000_000
+
+
+def test_memory_for_signatures_stays_below_that_of_the_sets():
+    sets, first = np.arange(2_000_000, dtype=np.uint64), np.arange(0, 2_000_001, 250)
+    tracemalloc.start()
+    marks = shingle_join.signatures(sets, first)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (np.bitwise_count(marks).sum(axis=1) == 250).all()
+    assert peak < sets.nbytes
