@@ -73,12 +73,12 @@ def append_table(df: DataFrame, location: str, name: str) -> None:
         df = df.hint("rebalance", FACT_PARTITION).sortWithinPartitions(FACT_PARTITION, "coin_key", "time_key")
         (
             df.write.mode("append")
-            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .options(maxRecordsPerFile=MAX_RECORDS_PER_FILE, compression="zstd")
             .partitionBy(FACT_PARTITION)
             .parquet(table_path(location, name))
         )
     else:
-        df.hint("rebalance").write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(
+        df.hint("rebalance").write.mode("append").options(maxRecordsPerFile=MAX_RECORDS_PER_FILE, compression="zstd").parquet(
             table_path(location, name)
         )
 

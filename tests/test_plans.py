@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+
 from marketlake import jobs
+from marketlake.schemas import WAREHOUSE_SCHEMAS
+from marketlake.sources.tables import stage
+from marketlake.sources.warehouse import append_table
 from tests.conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -74,3 +79,12 @@ def test_small_dimensions_are_broadcast_after_measuring(spark):
     df = jobs.latest_prices(spark, str(data_root() / "sf0.01"))
     df.collect()
     assert "BroadcastHashJoin" in plan(df)
+
+
+def test_working_and_stored_tables_are_written_compactly(spark, tmp_path):
+    stage(spark.range(10), f"{tmp_path}/staged")
+    coins = spark.createDataFrame([(1, "a", "A", "Made-up coin", None)], WAREHOUSE_SCHEMAS["coins"])
+    append_table(coins, str(tmp_path), "coins")
+    files = [*tmp_path.glob("staged/*.parquet"), *tmp_path.glob("coins.parquet/*.parquet")]
+    groups = [pq.ParquetFile(f).metadata.row_group(0) for f in files if pq.ParquetFile(f).metadata.num_row_groups]
+    assert len(groups) > 1 and {g.column(0).compression for g in groups} == {"ZSTD"}
