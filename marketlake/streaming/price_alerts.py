@@ -53,8 +53,37 @@ def _reaches(larger: Column, times: int, smaller: Column, other_times: int) -> C
     return F.coalesce(compared("decimal(35,18)"), compared("decimal(35,14)"))
 
 
+def _with_hour_before(rows: DataFrame) -> DataFrame:
+    """Adds ``low`` and ``high``: the asset's lowest and highest price in the hour before each row, NULL without any.
+
+    A sliding window would go through the whole hour again for every row. Here the
+    hour before a poll is cut at the full hour: it is the end of the clock hour
+    before, from the same offset on, and the beginning of the poll's own. Running
+    extremes give both parts, so a row costs the same however densely an asset is polled.
+    """
+    price, asks, second = F.col("price"), F.col("asks"), F.unix_timestamp("collected_at")
+    offset = F.pmod(second, F.lit(LOOK_BACK_SECONDS))
+    # Each row gives its price to its own clock hour and asks the one before for that hour's end.
+    both = rows.select("coin_id", "day", "price", offset.alias("offset"), (second - offset).alias("hour"), F.explode(F.array(F.lit(False), F.lit(True))).alias("asks"))
+    both = both.withColumn("hour", F.col("hour") - F.when(asks, LOOK_BACK_SECONDS).otherwise(0))
+    hour_end = Window.partitionBy("coin_id", "day", "hour").orderBy(F.desc("offset"))
+    given = F.when(~asks, price)
+    asking = both.select("*", F.min(given).over(hour_end).alias("end_low"), F.max(given).over(hour_end).alias("end_high")).where(asks)
+    begun = Window.partitionBy("coin_id", "day", "hour").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    return asking.select(
+        "coin_id",
+        "day",
+        "hour",
+        "offset",
+        F.timestamp_seconds(F.col("hour") + LOOK_BACK_SECONDS + F.col("offset")).alias("collected_at"),
+        "price",
+        F.least("end_low", F.min(price).over(begun)).alias("low"),
+        F.greatest("end_high", F.max(price).over(begun)).alias("high"),
+    )
+
+
 def alert_pieces(prices: DataFrame) -> DataFrame:
-    """Runs of sharp moves within each day of ``prices`` (coin_id, collected_at, price; one row per asset and time).
+    """Runs of sharp moves within each day of ``prices`` (coin_id, collected_at, price; of repeated times the lowest price counts).
 
     ``previous_at`` is the asset's poll time just before the run, always less than
     an hour back or exactly so. ``ends_day`` marks runs that last until the asset's
@@ -64,22 +93,16 @@ def alert_pieces(prices: DataFrame) -> DataFrame:
     at = F.col("collected_at")
     own_day = F.to_date(at)
     days = F.array_distinct(F.array(own_day, F.to_date(at + F.expr(f"interval {LOOK_BACK_SECONDS} seconds"))))
-    rows = prices.withColumn("day", F.explode(days)).withColumn("second", F.unix_timestamp(at))
-    in_day = Window.partitionBy("coin_id", "day").orderBy("second")
-    hour_before = in_day.rangeBetween(-LOOK_BACK_SECONDS, -1)
+    rows = prices.select("coin_id", "collected_at", "price", F.explode(days).alias("day"))
+    # All steps below work within an asset's day, so the rows are shuffled once.
+    rows = rows.repartition("coin_id", "day").groupBy("coin_id", "day", "collected_at").agg(F.min("price").alias("price"))
     price, low, high = F.col("price"), F.col("low"), F.col("high")
-    seen = rows.select(
-        "*",
-        F.min("price").over(hour_before).alias("low"),
-        F.max("price").over(hour_before).alias("high"),
-        F.lag("collected_at").over(in_day).alias("previous_at"),
-        # The next day's share of an hour ends with it, so only rows of the day itself can follow.
-        F.lead("collected_at").over(in_day).isNull().alias("ends_day"),
-    ).select(
+    seen = _with_hour_before(rows).select(
         "*",
         F.coalesce(_reaches(price, 20, low, 21), F.lit(False)).alias("up"),
         F.coalesce(_reaches(high, 19, price, 20), F.lit(False)).alias("down"),
     )
+    in_day = Window.partitionBy("coin_id", "day").orderBy("hour", "offset")
     until_now = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def move(direction: str, base: Column) -> Column:
@@ -87,7 +110,12 @@ def alert_pieces(prices: DataFrame) -> DataFrame:
         return F.struct(F.lit(direction).alias("direction"), F.col(direction).alias("holds"), F.col(f"{direction}_run").alias("run"), change.alias("change"))
 
     runs = [F.count_if(~F.col(d)).over(until_now).alias(f"{d}_run") for d in ("up", "down")]
-    moves = seen.select("*", *runs).where((own_day == F.col("day")) & (F.col("up") | F.col("down")))
+    neighbours = [
+        F.lag("collected_at").over(in_day).alias("previous_at"),
+        # The next day's share of an hour ends with it, so only rows of the day itself can follow.
+        F.lead("collected_at").over(in_day).isNull().alias("ends_day"),
+    ]
+    moves = seen.select("*", *neighbours, *runs).where((own_day == F.col("day")) & (F.col("up") | F.col("down")))
     moves = moves.select("coin_id", "day", "collected_at", "previous_at", "ends_day", F.inline(F.array(move("up", low), move("down", high))))
     return (
         moves.where("holds")
@@ -142,8 +170,7 @@ def alert_batch(batch: DataFrame, batch_id: int, location: str) -> None:
     if not days:
         return
     needed = stored.where(F.col("day").isin(days) | F.date_add("day", 1).isin(days))
-    prices = needed.groupBy("coin_id", "collected_at").agg(F.min("price").alias("price"))
-    pieces = alert_pieces(prices).where(F.col("day").isin(days))
+    pieces = alert_pieces(needed).where(F.col("day").isin(days))
     pieces.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{location}/{PIECES_TABLE}/version={batch_id}")
     commit = spark.createDataFrame([(batch_id, days)], "version long, days array<date>")
     commit.coalesce(1).write.mode("overwrite").parquet(f"{location}/{COMMITS_TABLE}/batch={batch_id}")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 from marketlake.schemas import LANDED_SCHEMA
 from marketlake.streaming import price_alerts
 from marketlake.streaming.warehouse_stream import landed_table_stream
@@ -117,3 +120,28 @@ def test_replayed_batch_and_empty_input_change_nothing(spark, scratch):
     late = [landed("a", START + dt.timedelta(minutes=5), "101")]
     price_alerts.alert_batch(spark.createDataFrame(late, LANDED_SCHEMA), 2, location)
     assert price_alerts.read_alerts(spark, location).count() == 0
+
+
+def test_time_does_not_grow_with_the_polls_in_an_hour(spark):
+    def seconds(apart: int) -> float:
+        at = F.timestamp_seconds(F.lit(1735765200) + F.col("id") * apart)
+        price = (F.col("id") % 7 + 100).cast("decimal(38,18)")
+        prices = spark.range(30000).select(F.lit("a").alias("coin_id"), at.alias("collected_at"), price.alias("price"))
+        begun = time.perf_counter()
+        price_alerts.alert_pieces(prices).write.format("noop").mode("overwrite").save()
+        return time.perf_counter() - begun
+
+    sparse, dense = (min(seconds(apart) for _ in range(3)) for apart in (300, 1))
+    assert dense < 3 * sparse + 1
+
+
+def test_densely_polled_asset_equals_a_direct_computation(spark):
+    rng = random.Random(7)
+    price, rows = 100.0, []
+    for second in sorted(rng.sample(range(4 * 3600), 1500)):
+        price *= 1 + rng.gauss(0, 0.003)
+        rows.append(landed("a", START + dt.timedelta(hours=1, seconds=second), f"{price:.6f}"))
+    pieces = price_alerts.alert_pieces(price_alerts.poll_prices(spark.createDataFrame(rows, LANDED_SCHEMA)))
+    want = alerts_directly(rows)
+    assert len(want) > 4
+    assert collected(price_alerts.joined_alerts(pieces)) == want
